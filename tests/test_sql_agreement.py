@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedwise.plans import engagement, features, logs, profiling
+from feedwise.plans import engagement, evaluation, features, logs, profiling, recommend, sampling
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -46,6 +46,38 @@ CASES = {
     "exp_group_like_rates": (engagement.exp_group_like_rates, engagement.EXP_GROUP_LIKE_RATES_SQL),
     "user_topic_affinity": (engagement.user_topic_affinity, engagement.USER_TOPIC_AFFINITY_SQL),
     "view_to_like_delay": (engagement.view_to_like_delay, engagement.VIEW_TO_LIKE_DELAY_SQL),
+    "stratum_quotas": (sampling.stratum_quotas, sampling.STRATUM_QUOTAS_SQL),
+    "stratum_quotas_small": (lambda s, d: sampling.stratum_quotas(s, d, count=5000), sampling.stratum_quotas_sql(5000)),
+    "stratum_row_number": (sampling.stratum_row_number, sampling.STRATUM_ROW_NUMBER_SQL),
+    "stratified_training_sample": (sampling.stratified_training_sample, sampling.STRATIFIED_TRAINING_SAMPLE_SQL),
+    "stratified_small": (lambda s, d: sampling.stratified_training_sample(s, d, count=5000, seed=7),
+                         sampling.stratified_sample_sql(5000, 7)),
+    "random_small": (lambda s, d: sampling.random_training_sample(s, d, count=5000, seed=7),
+                     sampling.random_sample_sql(5000, 7)),
+    "exact_small": (lambda s, d: sampling.exact_training_sample(s, d, count=5000, seed=7),
+                    sampling.exact_sample_sql(5000, 7)),
+    "exact_training_sample": (sampling.exact_training_sample, sampling.EXACT_TRAINING_SAMPLE_SQL),
+    "training_set_with_embeddings": (sampling.training_set_with_embeddings, sampling.TRAINING_SET_WITH_EMBEDDINGS_SQL),
+    "time_split": (sampling.time_split, sampling.TIME_SPLIT_SQL),
+    "sample_user_coverage_small": (lambda s, d: sampling.sample_user_coverage(s, d, count=300, seed=3),
+                                   sampling.sample_user_coverage_sql(300, 3)),
+    "sample_user_coverage": (sampling.sample_user_coverage, sampling.SAMPLE_USER_COVERAGE_SQL),
+    "sample_profile_join_small": (lambda s, d: sampling.sample_profile_join(s, d, count=5000, seed=3),
+                                  sampling.sample_profile_join_sql(5000, 3)),
+    "baseline_post_score": (evaluation.baseline_post_score, evaluation.BASELINE_POST_SCORE_SQL),
+    "baseline_scored_test_rows": (evaluation.baseline_scored_test_rows, evaluation.BASELINE_SCORED_TEST_ROWS_SQL),
+    "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    "average_precision": (evaluation.average_precision, evaluation.AVERAGE_PRECISION_SQL),
+    "hit_rate_at_5": (evaluation.hit_rate_at_5, evaluation.HIT_RATE_AT_5_SQL),
+    "baseline_model_report": (evaluation.baseline_model_report, evaluation.BASELINE_MODEL_REPORT_SQL),
+    "top5_scored_per_user": (evaluation.top5_scored_per_user, evaluation.TOP5_SCORED_PER_USER_SQL),
+    "activity_feature_transform": (evaluation.activity_feature_transform, evaluation.ACTIVITY_FEATURE_TRANSFORM_SQL),
+    "target_encode_city_topic": (evaluation.target_encode_city_topic, evaluation.TARGET_ENCODE_CITY_TOPIC_SQL),
+    "one_hot_user_categories": (evaluation.one_hot_user_categories, evaluation.ONE_HOT_USER_CATEGORIES_SQL),
+    "recommend_posts_baseline": (recommend.recommend_posts_baseline, recommend.RECOMMEND_POSTS_BASELINE_SQL),
+    "recommend_active_users_baseline": (recommend.recommend_active_users_baseline,
+                                        recommend.RECOMMEND_ACTIVE_USERS_BASELINE_SQL),
+    "unliked_candidates": (recommend.unliked_candidates, recommend.UNLIKED_CANDIDATES_SQL),
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedwise.plans import engagement, evaluation, features, logs, profiling, recommend, sampling
+from feedwise.plans import engagement, evaluation, features, incremental, io, logs, profiling, recommend, sampling, streams
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -78,6 +78,19 @@ CASES = {
     "recommend_active_users_baseline": (recommend.recommend_active_users_baseline,
                                         recommend.RECOMMEND_ACTIVE_USERS_BASELINE_SQL),
     "unliked_candidates": (recommend.unliked_candidates, recommend.UNLIKED_CANDIDATES_SQL),
+    "export_feed_csv": (io.export_feed_csv, io.EXPORT_FEED_CSV_SQL),
+    "post_text_csv_roundtrip": (io.post_text_csv_roundtrip, io.POST_TEXT_CSV_ROUNDTRIP_SQL),
+    "union_feed_batches": (io.union_feed_batches, io.UNION_FEED_BATCHES_SQL),
+    "streaming_feed_ingest": (streams.streaming_feed_ingest, logs.INGEST_FEED_LOG_SQL),
+    "streaming_user_stats": (streams.streaming_user_stats, features.USER_ACTIVITY_STATS_SQL),
+    "streaming_daily_activity": (streams.streaming_daily_activity, engagement.DAILY_ACTIVITY_SQL),
+    "streaming_likes_table": (streams.streaming_likes_table, logs.LIKES_TABLE_SQL),
+    "streaming_recommend_requests": (streams.streaming_recommend_requests, recommend.RECOMMEND_POSTS_BASELINE_SQL),
+}
+
+SLOW_CASES = {
+    "incremental_feed_merge": (incremental.incremental_feed_merge, logs.INGEST_FEED_LOG_SQL),
+    "upsert_user_features": (incremental.upsert_user_features, features.BUILD_USER_FEATURES_SQL),
 }
 
 
@@ -89,3 +102,10 @@ def test_job_matches_sql(spark, name, folder):
     got = rows_of_spark(job(spark, path))
     want = rows_of_sql(duck(path), sql)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(SLOW_CASES))
+def test_daily_replay_matches_sql(spark, name):
+    job, sql = SLOW_CASES[name]
+    path = data_dir("odd")
+    assert_same_rows(rows_of_spark(job(spark, path)), rows_of_sql(duck(path), sql))

@@ -28,6 +28,11 @@ def _dec(c: Column) -> Column:
     return c.cast("decimal(38,0)")
 
 
+def _integral_divide(a: Column, b: Column) -> Column:
+    """Exact integer quotient (SQL ``div``), never a rounded decimal."""
+    return F.call_function("div", a, b)
+
+
 def ceil_quota(n: Column, count: int, total: int) -> Column:
     """min(n, ceil(n * count / total)) in exact integer arithmetic."""
     if total <= 0:
@@ -35,8 +40,8 @@ def ceil_quota(n: Column, count: int, total: int) -> Column:
     if count >= total:
         return n.cast("bigint")
     numerator = _dec(n) * F.lit(int(count)).cast("decimal(38,0)") + F.lit(int(total) - 1).cast("decimal(38,0)")
-    quota = F.floor(numerator / F.lit(int(total)).cast("decimal(38,0)"))
-    return F.least(quota.cast("bigint"), n.cast("bigint"))
+    quota = _integral_divide(numerator, F.lit(int(total)).cast("decimal(38,0)"))
+    return F.least(quota, n.cast("bigint"))
 
 
 def stratum_sizes(events: DataFrame, strata: Sequence[str] = ("user_id", "target")) -> DataFrame:

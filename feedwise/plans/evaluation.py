@@ -195,3 +195,25 @@ SELECT c.event_id, c.column_name, c.value,
        EXISTS (SELECT 1 FROM vocab v WHERE v.column_name = c.column_name AND v.value IS NOT DISTINCT FROM c.value) AS seen
 FROM cells c
 """
+
+
+def encode_train_test(spark: SparkSession, data_dir: str, k: float = 1.0, f: float = 1.0) -> DataFrame:
+    """Fit activity statistics, target encodings and one-hot vocabularies on train; apply to both splits.
+
+    Output: event_id, split, target and the encoded feature columns in name order.
+    """
+    rows = activity_features(split_rows(tables(spark, data_dir)))
+    rows = rows.withColumn("length", F.coalesce(F.char_length("text"), F.lit(0)).cast("int"))
+    rows = rows.withColumn("age", F.coalesce("age", F.lit(0)))
+    train = rows.filter(F.col("split") == "train")
+    prior = encoding.label_prior(train)
+    for column in ("city", "topic"):
+        table = encoding.fit_target_encoding(train, column, prior, k=k, f=f)
+        rows = encoding.apply_target_encoding(rows, column, table, prior, f"{column}_te")
+    vocab = {c: sorted((r[0] for r in train.select(F.col(c).cast("string")).distinct().collect()),
+                       key=lambda v: (v is None, v or "")) for c in ONE_HOT_COLUMNS}
+    for column, values in vocab.items():
+        rows = encoding.one_hot_columns(rows, column, values)
+    one_hot = [f"{c}_{'null' if v is None else v}" for c, vs in vocab.items() for v in vs]
+    features = sorted(["age", "city_te", "length", "topic_te", *STAT_COLUMNS, *one_hot])
+    return rows.select("event_id", "split", "target", *features)

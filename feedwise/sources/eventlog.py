@@ -105,7 +105,7 @@ class EventStore:
                 scope = scope | F.col("event_date").isNull()
             ids = stored.filter(scope).select(F.col("event_id").alias("_stored_id"))
             rows = rows.join(ids, rows["event_id"].eqNullSafe(ids["_stored_id"]), "left_anti")
-        rows.write.mode("append").partitionBy(*self._partitions).parquet(self.path)
+        rows.hint("rebalance", *self._partitions).write.mode("append").partitionBy(*self._partitions).parquet(self.path)
         return list(dates)
 
 
@@ -131,7 +131,7 @@ class DailyActivityStore:
                        F.count_if(F.col("target") == 1).alias("positives"),
                        F.count_if(act == "view").alias("views"), F.count_if(act == "like").alias("likes")))
         (counts.select("user_id", "all_rows", "labelled_rows", "positives", "views", "likes", "day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
+         .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
 
     def table(self) -> DataFrame:
         stored = _read_or_none(self.spark, self.path)

@@ -77,9 +77,11 @@ class TableStore:
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the table read back from it."""
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # Group rows by partition value so each value gets few files; adaptive execution
+        # splits an oversized partition value across tasks and merges small ones.
+        df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else \
         df.sparkSession.read.parquet(path).select(*df.columns)

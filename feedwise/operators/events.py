@@ -1,8 +1,9 @@
 """Cleaning the action log: repeated deliveries, validation and the quarantine split.
 
-Repeated deliveries carry the same event_id and identical values, so
-deduplicating on event_id alone is exact. It is a shuffle on a uniformly
-spread key, so no single task sees a hot user or post.
+Repeated deliveries carry the same event_id and identical values, so a
+row-level ``distinct`` is exact. It runs as a hash aggregate with a
+map-side partial step, its shuffle spreads rows by the whole row (no hot
+key), and filters on any column pass through it down to the Parquet scan.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ BAD_TARGET = "bad_target"
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per event_id."""
-    return feed.dropDuplicates(["event_id"])
+    """One row per event_id (copies of an event are identical rows)."""
+    return feed.distinct()
 
 
 def reject_reason(feed: DataFrame) -> Column:

@@ -15,5 +15,13 @@ def tables(spark: SparkSession, data_dir: str) -> FeedTables:
     return FeedTables(spark, data_dir)
 
 
-def events(t: FeedTables) -> DataFrame:
-    return distinct_events(t.feed)
+def events(t: FeedTables, *columns: str) -> DataFrame:
+    """One row per event, keeping only ``columns`` (all when none are given).
+
+    Copies of an event are identical, so deduplicating a projection that
+    keeps event_id is exact, and the scan reads only those columns.
+    """
+    feed = t.feed
+    if columns:
+        feed = feed.select("event_id", *[c for c in columns if c != "event_id"])
+    return distinct_events(feed)

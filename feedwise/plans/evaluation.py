@@ -22,7 +22,7 @@ def split_rows(t, test_size: float = 0.2) -> DataFrame:
 def baseline_post_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed like rate per post over the whole log; 0.1 for posts without labelled rows."""
     t = tables(spark, data_dir)
-    return baseline_post_scores(t.posts, events(t))
+    return baseline_post_scores(t.posts, events(t, "post_id", "target"))
 
 
 BASELINE_POST_SCORE_SQL = f"""

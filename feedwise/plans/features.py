@@ -11,6 +11,8 @@ from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.session import new_run_folder
 from feedwise.sources.store import TableStore, save_table
 
+_STAT_INPUT = ("event_id", "timestamp", "user_id", "target")
+
 # DuckDB: per (user, day) counts and the code-form user statistics.
 USER_STATS_CTE = f"""{EVENTS_CTE},
 daily AS (SELECT user_id, CAST(timestamp AS DATE) AS day, count(*) AS all_rows, count(target) AS labelled_rows,
@@ -24,7 +26,7 @@ stats AS (SELECT user_id, CAST(avg(labelled_rows) AS DOUBLE) AS user_avg_actions
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (user, day): all rows, labelled rows and positives."""
-    return activity.user_day_counts(events(tables(spark, data_dir)))
+    return activity.user_day_counts(events(tables(spark, data_dir), *_STAT_INPUT))
 
 
 USER_DAILY_ACTIVITY_SQL = f"WITH {USER_STATS_CTE} SELECT * FROM daily"
@@ -32,7 +34,7 @@ USER_DAILY_ACTIVITY_SQL = f"WITH {USER_STATS_CTE} SELECT * FROM daily"
 
 def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code-form statistics per user in the log."""
-    return activity.user_activity_stats(events(tables(spark, data_dir)))
+    return activity.user_activity_stats(events(tables(spark, data_dir), *_STAT_INPUT))
 
 
 USER_ACTIVITY_STATS_SQL = f"WITH {USER_STATS_CTE} SELECT * FROM stats"
@@ -40,7 +42,7 @@ USER_ACTIVITY_STATS_SQL = f"WITH {USER_STATS_CTE} SELECT * FROM stats"
 
 def user_activity_stats_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploration-form statistics, likes counted."""
-    return activity.user_activity_stats_all_rows(events(tables(spark, data_dir)))
+    return activity.user_activity_stats_all_rows(events(tables(spark, data_dir), *_STAT_INPUT))
 
 
 USER_ACTIVITY_STATS_ALL_ROWS_SQL = f"""
@@ -53,7 +55,7 @@ FROM daily GROUP BY user_id
 
 
 def user_features(t) -> DataFrame:
-    return activity.user_feature_table(t.users, activity.user_activity_stats(events(t)))
+    return activity.user_feature_table(t.users, activity.user_activity_stats(events(t, *_STAT_INPUT)))
 
 
 def build_user_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from feedwise.operators import events as ev_ops
 from feedwise.operators.ordering import adjacent_pairs, global_positions
 from feedwise.operators.recommend import likes_from_events
+from feedwise.operators.events import distinct_events
 from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.session import new_run_folder
 from feedwise.sources.store import save_table
@@ -57,7 +58,7 @@ SELECT * FROM r WHERE reason IS NOT NULL
 
 def positive_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events with target = 1."""
-    return events(tables(spark, data_dir)).filter(F.col("target") == 1)
+    return distinct_events(tables(spark, data_dir).feed.filter(F.col("target") == 1))
 
 
 POSITIVE_VIEWS_SQL = f"WITH {EVENTS_CTE} SELECT * FROM ev WHERE target = 1"
@@ -73,7 +74,7 @@ LIKES_TABLE_SQL = "SELECT DISTINCT user_id, post_id FROM feed_data WHERE target
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(tables(spark, data_dir))
+    ev = events(tables(spark, data_dir), "target")
     return ev.agg(F.count_if(F.col("target") == 1).alias("positives"),
                   F.count_if(F.col("target") == 0).alias("negatives"),
                   F.count_if(F.col("target").isNull()).alias("unlabelled"))
@@ -88,7 +89,7 @@ SELECT count(*) FILTER (WHERE target = 1) AS positives, count(*) FILTER (WHERE t
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: n and weight = largest class size / n."""
-    counts = (events(tables(spark, data_dir)).filter(F.col("target").isNotNull())
+    counts = (events(tables(spark, data_dir), "target").filter(F.col("target").isNotNull())
               .groupBy("target").agg(F.count("*").alias("n")))
     return counts.select("target", "n", (counts.agg(F.max("n")).scalar() / F.col("n")).cast("double").alias("weight"))
 
@@ -101,7 +102,7 @@ SELECT target, n, CAST((SELECT max(n) FROM c) AS DOUBLE) / n AS weight FROM c
 
 def feed_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct event with its 1-based position by (timestamp, event_id)."""
-    ev = events(tables(spark, data_dir)).select("event_id", "timestamp")
+    ev = events(tables(spark, data_dir), "timestamp")
     numbered, _ = global_positions(ev, [F.col("timestamp"), F.col("event_id")])
     return numbered.select("event_id", "timestamp", "position")
 
@@ -114,7 +115,7 @@ SELECT event_id, timestamp, row_number() OVER (ORDER BY timestamp, event_id) AS
 
 def is_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether timestamps never decrease in event_id order, and the number of inversions."""
-    ev = events(tables(spark, data_dir)).select("event_id", "timestamp")
+    ev = events(tables(spark, data_dir), "timestamp")
     numbered, _ = global_positions(ev, [F.col("event_id")])
     pairs = adjacent_pairs(numbered, keep=["timestamp"])
     inversions = pairs.agg(F.count_if(F.col("next_timestamp") < F.col("prev_timestamp")).alias("inversions"))
@@ -147,7 +148,7 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     users = t.users.select("user_id", F.lit(True).alias("user_known"))
     posts = t.posts.select("post_id", F.lit(True).alias("post_known"))
-    flagged = (events(t).select("event_id", "user_id", "post_id")
+    flagged = (events(t, "user_id", "post_id")
                .join(users, "user_id", "left").join(posts, "post_id", "left")
                .select("event_id", "user_id", "post_id",
                        F.coalesce("user_known", F.lit(False)).alias("user_known"),

@@ -14,7 +14,7 @@ from feedwise.sources.store import save_table
 def recommend_posts_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct request of a known user: its top-k unliked posts by baseline score."""
     t = tables(spark, data_dir)
-    ev = events(t)
+    ev = events(t, "post_id", "target")
     return recommend_for_requests(t.requests, t.users, t.posts, baseline_post_scores(t.posts, ev),
                                   likes_from_events(t.feed))
 
@@ -40,7 +40,7 @@ FROM rk JOIN post_text p USING (post_id) WHERE rk.rank <= rk.k
 def recommend_active_users_baseline(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten best unliked posts by baseline score for every profile user active in the log, stored."""
     t = tables(spark, data_dir)
-    ev = events(t)
+    ev = events(t, "post_id", "target")
     active = t.users.select("user_id").join(t.feed.select("user_id"), "user_id", "left_semi")
     best = top_unliked(active.withColumn("k", F.lit(int(k))), baseline_post_scores(t.posts, ev),
                        likes_from_events(t.feed))

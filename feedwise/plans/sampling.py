@@ -23,7 +23,7 @@ SAMPLE_COLUMNS = ["event_id", "timestamp", "user_id", "post_id", "action", "targ
 
 def stratum_quotas(spark: SparkSession, data_dir: str, count: int = DEFAULT_COUNT) -> DataFrame:
     """Per (user_id, target) stratum: n and quota = min(n, ceil(n * count / N))."""
-    ev = events(tables(spark, data_dir))
+    ev = events(tables(spark, data_dir), "user_id", "target")
     return sampling.stratum_quotas(ev, count, ev.count())
 
 
@@ -42,7 +42,7 @@ STRATUM_QUOTAS_SQL = stratum_quotas_sql()
 
 def stratum_row_number(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each labelled event's place in a seeded random order of its (user_id, target) stratum."""
-    ev = events(tables(spark, data_dir)).select("event_id", "user_id", "target")
+    ev = events(tables(spark, data_dir), "user_id", "target")
     return sampling.stratum_row_numbers(ev, seed).select("event_id", "user_id", "target", "rn")
 
 

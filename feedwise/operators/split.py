@@ -20,11 +20,15 @@ def test_rows(total: int, test_size: float) -> int:
 
 
 def time_split(rows: DataFrame, test_size: float = 0.2, time_col: str = "timestamp",
-               key: str = "event_id") -> DataFrame:
-    """(key, time_col, split) for every row; split is 'train' or 'test'."""
-    numbered, total = global_positions(rows.select(key, time_col), [F.col(time_col), F.col(key)])
+               key: str = "event_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(key, time_col, split, *keep) for every row; split is 'train' or 'test'.
+
+    Narrow ``keep`` columns travel with the ordering checkpoint, so no join back is needed.
+    """
+    numbered, total = global_positions(rows.select(key, time_col, *keep), [F.col(time_col), F.col(key)])
     cut = total - test_rows(total, test_size)
-    return numbered.select(key, time_col, F.when(F.col("position") > cut, "test").otherwise("train").alias("split"))
+    return numbered.select(key, time_col, F.when(F.col("position") > cut, "test").otherwise("train").alias("split"),
+                           *keep)
 
 
 def attach_split(rows: DataFrame, test_size: float = 0.2) -> DataFrame:

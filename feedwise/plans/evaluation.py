@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from feedwise.operators import encoding, metrics
 from feedwise.operators.activity import STAT_COLUMNS, user_activity_stats
 from feedwise.operators.recommend import baseline_post_scores
-from feedwise.operators.split import attach_split
+from feedwise.operators.split import attach_split, time_split
 from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.plans.sampling import SPLIT_CTE, labelled_rows
 
@@ -33,7 +33,7 @@ FROM post_text p LEFT JOIN ev e USING (post_id) GROUP BY p.post_id
 
 
 def scored_test_rows(t, test_size: float = 0.2) -> DataFrame:
-    rows = split_rows(t, test_size)
+    rows = time_split(labelled_rows(t), test_size, keep=("user_id", "post_id", "target"))
     scores = baseline_post_scores(t.posts, rows.filter(F.col("split") == "train"))
     return (rows.filter(F.col("split") == "test").join(scores, "post_id", "left")
             .select("event_id", "user_id", "target", F.coalesce("score", F.lit(0.1)).alias("score")))

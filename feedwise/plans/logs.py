@@ -10,6 +10,7 @@ from feedwise.operators.recommend import likes_from_events
 from feedwise.operators.events import distinct_events
 from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.session import new_run_folder
+from feedwise.sources.eventlog import EventStore
 from feedwise.sources.store import save_table
 
 FEED_COLS = "event_id, timestamp, user_id, post_id, action, target"
@@ -18,13 +19,12 @@ FEED_COLS = "event_id, timestamp, user_id, post_id, action, target"
 def ingest_feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw log, quarantine bad rows, and store the clean log by event_date.
 
-    Both outputs are written to a new run folder; the clean log is returned.
+    One pass writes both, partitioned by (status, event_date), into a new run folder;
+    rerunning into the same store adds nothing. The clean log is returned.
     """
-    t = tables(spark, data_dir)
-    run = new_run_folder(spark, "ingest_feed_log")
-    checked = ev_ops.with_reason(ev_ops.distinct_events(t.feed))
-    save_table(ev_ops.rejected_events(checked), f"{run}/feed_rejects")
-    return save_table(ev_ops.valid_events(checked), f"{run}/feed_clean", partition_by=["event_date"])
+    store = EventStore(spark, new_run_folder(spark, "ingest_feed_log"), validate=True)
+    store.merge(tables(spark, data_dir).feed, report_dates=False)
+    return store.events()
 
 
 INGEST_FEED_LOG_SQL = f"""

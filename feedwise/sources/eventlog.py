@@ -80,8 +80,12 @@ class EventStore:
             return self.spark.createDataFrame([], REJECTED_FEED)
         return rows.filter(F.col("status") == "rejected").select(*ev_ops.FEED_COLUMNS, "reason")
 
-    def merge(self, batch: DataFrame, dates: Sequence | None = None) -> list:
-        """Append the batch's events not yet stored; return the event dates it touches."""
+    def merge(self, batch: DataFrame, dates: Sequence | None = None, report_dates: bool = True) -> list:
+        """Append the batch's events not yet stored; return the event dates it touches.
+
+        Into an empty store the batch is written in one pass without looking up dates
+        (then the returned list is empty unless ``report_dates``).
+        """
         distinct = ev_ops.distinct_events(batch)
         if self.validate:
             reason = ev_ops.reject_reason(distinct)
@@ -93,11 +97,15 @@ class EventStore:
                 event_day(F.col("timestamp")).alias("event_date"))
         else:
             rows = distinct.withColumn("event_date", event_day(F.col("timestamp")))
+        stored = self._stored()
+        if stored is None and not report_dates:
+            rows.hint("rebalance", *self._partitions).write.mode("append").partitionBy(*self._partitions).parquet(
+                self.path)
+            return []
         if dates is None:
             dates = [r[0] for r in rows.select("event_date").distinct().collect()]
         if not dates:
             return []
-        stored = self._stored()
         if stored is not None:
             known = [d for d in dates if d is not None]
             scope = F.col("event_date").isin(known)

@@ -109,3 +109,37 @@ def view_to_like_delay(events: DataFrame) -> DataFrame:
              F.unix_micros(F.col("_view.ts").cast("timestamp"))) / 1e6
     return likes.select("event_id", "user_id", "post_id", delay.cast("double").alias("delay_seconds"),
                         F.when(F.col("_view.t") == 1, True).when(F.col("_view.t") == 0, False).alias("instant"))
+
+
+def post_daily_trend(events: DataFrame, posts: DataFrame, days: int = 7) -> DataFrame:
+    """Per known post and day with events: views, positives and trailing ``days``-day sums and like rate.
+
+    The window runs over the per-(post, day) aggregate, so a post's partition holds at most
+    one row per day however popular the post is.
+    """
+    from pyspark.sql import Window
+    view = _act() == "view"
+    daily = (events.join(posts.select("post_id"), "post_id", "left_semi")
+             .groupBy("post_id", event_day(F.col("timestamp")).alias("day"))
+             .agg(F.count_if(view).alias("views"), F.count_if(F.col("target") == 1).alias("positives"),
+                  F.count_if(view & F.col("target").isNotNull()).alias("_labelled")))
+    trailing = Window.partitionBy("post_id").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    return (daily.withColumn("views_7d", F.sum("views").over(trailing))
+            .withColumn("positives_7d", F.sum("positives").over(trailing))
+            .withColumn("_labelled_7d", F.sum("_labelled").over(trailing))
+            .select("post_id", "day", "views", "positives", "views_7d", "positives_7d",
+                    F.try_divide(F.col("positives_7d"), F.col("_labelled_7d")).cast("double").alias("like_rate_7d")))
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Weekly cohorts by each user's first active week, and how many are active in later weeks."""
+    week = F.to_date(F.date_trunc("week", F.col("timestamp")))
+    active = events.select("user_id", week.alias("week")).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    cohort_sizes = first.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+    weekly = (active.join(first, "user_id")
+              .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
+              .groupBy("cohort_week", "week_offset").agg(F.count("*").alias("active_users")))
+    return (weekly.join(cohort_sizes, "cohort_week")
+            .withColumn("retention", (F.col("active_users") / F.col("cohort_users")).cast("double"))
+            .select("cohort_week", "week_offset", "cohort_users", "active_users", "retention"))

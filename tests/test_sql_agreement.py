@@ -46,6 +46,8 @@ CASES = {
     "exp_group_like_rates": (engagement.exp_group_like_rates, engagement.EXP_GROUP_LIKE_RATES_SQL),
     "user_topic_affinity": (engagement.user_topic_affinity, engagement.USER_TOPIC_AFFINITY_SQL),
     "view_to_like_delay": (engagement.view_to_like_delay, engagement.VIEW_TO_LIKE_DELAY_SQL),
+    "post_daily_trend": (engagement.post_daily_trend, engagement.POST_DAILY_TREND_SQL),
+    "user_retention_cohorts": (engagement.user_retention_cohorts, engagement.USER_RETENTION_COHORTS_SQL),
     "stratum_quotas": (sampling.stratum_quotas, sampling.STRATUM_QUOTAS_SQL),
     "stratum_quotas_small": (lambda s, d: sampling.stratum_quotas(s, d, count=5000), sampling.stratum_quotas_sql(5000)),
     "stratum_row_number": (sampling.stratum_row_number, sampling.STRATUM_ROW_NUMBER_SQL),

@@ -92,23 +92,32 @@ def user_topic_affinity(events: DataFrame, posts: DataFrame) -> DataFrame:
 def view_to_like_delay(events: DataFrame) -> DataFrame:
     """For each like, the delay from the same user's latest view of the post at or before it.
 
-    An as-of join expressed as a window over (user, post) pairs: views sort before
-    likes at the same time, and the last view seen so far is carried forward.
+    An as-of join done in two bounded steps. Within each (user, post, day) a window
+    carries the last view forward to the likes after it (views sort before likes at
+    the same time, later event_id wins). Likes with no earlier view that day take the
+    last view of the most recent earlier day, found by a window over one row per
+    (user, post, day). No window partition spans more than one day of one pair.
     """
+    from pyspark.sql import Window
     act = _act()
     marked = (events.filter(act.isin("view", "like"))
               .select("event_id", "user_id", "post_id", "timestamp", "target",
-                      (act == "like").alias("is_like")))
-    view_info = F.when(~F.col("is_like"), F.struct(F.col("timestamp").alias("ts"), F.col("target").alias("t")))
-    from pyspark.sql import Window
-    order = (Window.partitionBy("user_id", "post_id").orderBy("timestamp", "is_like", "event_id")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = marked.withColumn("_view", F.last(view_info, ignorenulls=True).over(order))
-    likes = carried.filter(F.col("is_like"))
-    delay = (F.unix_micros(F.col("timestamp").cast("timestamp")) -
-             F.unix_micros(F.col("_view.ts").cast("timestamp"))) / 1e6
-    return likes.select("event_id", "user_id", "post_id", delay.cast("double").alias("delay_seconds"),
-                        F.when(F.col("_view.t") == 1, True).when(F.col("_view.t") == 0, False).alias("instant"))
+                      (act == "like").alias("is_like"), event_day(F.col("timestamp")).alias("day")))
+    view_info = F.when(~F.col("is_like"), F.struct(F.col("timestamp").alias("ts"), F.col("event_id").alias("id"),
+                                                   F.col("target").alias("t")))
+    within = (Window.partitionBy("user_id", "post_id", "day").orderBy("timestamp", "is_like", "event_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    likes = (marked.withColumn("_same_day", F.last(view_info, ignorenulls=True).over(within))
+             .filter(F.col("is_like")))
+    days = (marked.groupBy("user_id", "post_id", "day").agg(F.max(view_info).alias("_day_last")))
+    earlier = Window.partitionBy("user_id", "post_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("user_id", "post_id", "day", F.last("_day_last", ignorenulls=True).over(earlier)
+                          .alias("_before"))
+    joined = likes.join(carried, ["user_id", "post_id", "day"], "left")
+    view = F.coalesce(F.col("_same_day"), F.col("_before"))
+    delay = (F.unix_micros(F.col("timestamp").cast("timestamp")) - F.unix_micros(view["ts"].cast("timestamp"))) / 1e6
+    return joined.select("event_id", "user_id", "post_id", delay.cast("double").alias("delay_seconds"),
+                         F.when(view["t"] == 1, True).when(view["t"] == 0, False).alias("instant"))
 
 
 def post_daily_trend(events: DataFrame, posts: DataFrame, days: int = 7) -> DataFrame:

@@ -14,10 +14,12 @@ semantics.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 import regex
@@ -51,6 +53,10 @@ class HashingEncoder:
         return out
 
 
+# Executors get this module's code inside the task, so the job runs even where the
+# package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ENCODERS: dict[int, object] = {}
 
 

@@ -35,6 +35,10 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         raise
 
 
+def _partition_value(day) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
+
+
 class EventStore:
     """Distinct events partitioned by event_date, merged batch by batch.
 
@@ -80,6 +84,24 @@ class EventStore:
             return self.spark.createDataFrame([], REJECTED_FEED)
         return rows.filter(F.col("status") == "rejected").select(*ev_ops.FEED_COLUMNS, "reason")
 
+    def _partition_dirs(self, dates: Sequence) -> list[str]:
+        statuses = ["status=clean/", "status=rejected/"] if self.validate else [""]
+        return [f"{self.path}/{s}event_date={_partition_value(d)}" for s in statuses for d in dates]
+
+    def partition_rows(self, dates: Sequence, columns: str) -> DataFrame | None:
+        """Rows of the given event dates, read from their partition folders only.
+
+        Reading the folders directly avoids listing every partition of the store.
+        """
+        frames = [f for f in (_read_or_none(self.spark, d, columns) for d in self._partition_dirs(dates))
+                  if f is not None]
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def merge(self, batch: DataFrame, dates: Sequence | None = None, report_dates: bool = True) -> list:
         """Append the batch's events not yet stored; return the event dates it touches.
 
@@ -97,8 +119,7 @@ class EventStore:
                 event_day(F.col("timestamp")).alias("event_date"))
         else:
             rows = distinct.withColumn("event_date", event_day(F.col("timestamp")))
-        stored = self._stored()
-        if stored is None and not report_dates:
+        if not report_dates and _read_or_none(self.spark, self.path, "event_id bigint") is None:
             rows.hint("rebalance", *self._partitions).write.mode("append").partitionBy(*self._partitions).parquet(
                 self.path)
             return []
@@ -106,14 +127,11 @@ class EventStore:
             dates = [r[0] for r in rows.select("event_date").distinct().collect()]
         if not dates:
             return []
-        if stored is not None:
-            known = [d for d in dates if d is not None]
-            scope = F.col("event_date").isin(known)
-            if len(known) < len(dates):
-                scope = scope | F.col("event_date").isNull()
-            ids = stored.filter(scope).select(F.col("event_id").alias("_stored_id"))
+        stored_ids = self.partition_rows(dates, "event_id bigint")
+        if stored_ids is not None:
+            ids = stored_ids.select(F.col("event_id").alias("_stored_id"))
             rows = rows.join(ids, rows["event_id"].eqNullSafe(ids["_stored_id"]), "left_anti")
-        rows.hint("rebalance", *self._partitions).write.mode("append").partitionBy(*self._partitions).parquet(self.path)
+        rows.write.mode("append").partitionBy(*self._partitions).parquet(self.path)
         return list(dates)
 
 
@@ -133,13 +151,17 @@ class DailyActivityStore:
         if not dates:
             return
         act = normalized_action(F.col("action"))
-        day_rows = events.events().filter(F.col("event_date").isin(list(dates)))
+        day_rows = events.partition_rows(dates, "event_id bigint, timestamp timestamp_ntz, user_id bigint, "
+                                                "post_id bigint, action string, target int")
+        if day_rows is None:
+            return
+        day_rows = day_rows.withColumn("event_date", event_day(F.col("timestamp")))
         counts = (day_rows.groupBy("user_id", F.col("event_date").alias("day"))
                   .agg(F.count("*").alias("all_rows"), F.count("target").alias("labelled_rows"),
                        F.count_if(F.col("target") == 1).alias("positives"),
                        F.count_if(act == "view").alias("views"), F.count_if(act == "like").alias("likes")))
         (counts.select("user_id", "all_rows", "labelled_rows", "positives", "views", "likes", "day")
-         .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
 
     def table(self) -> DataFrame:
         stored = _read_or_none(self.spark, self.path)

@@ -79,3 +79,45 @@ def unliked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNLIKED_CANDIDATES_SQL = f"WITH {_CANDIDATES_CTE} SELECT request_id, user_id, post_id FROM cand"
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How much of the catalogue the precomputed baseline recommendations reach, overall and per topic.
+
+    One row per normalised topic (null topic its own group) plus an overall row with topic '*':
+    posts in the catalogue, posts recommended to at least one active user, their share, and the
+    number of (user, post) recommendations.
+    """
+    from feedwise.operators.engagement import normalized_topic
+    t = tables(spark, data_dir)
+    active = t.users.select("user_id").join(t.feed.select("user_id"), "user_id", "left_semi")
+    best = top_unliked(active.withColumn("k", F.lit(int(k))),
+                       baseline_post_scores(t.posts, events(t, "post_id", "target")), likes_from_events(t.feed))
+    shown = best.groupBy("post_id").agg(F.count("*").alias("_shown"))
+    catalogue = t.posts.select("post_id", normalized_topic(F.col("topic")).alias("topic")).join(shown, "post_id", "left")
+    def summary() -> list:
+        return [F.count("*").alias("posts"), F.count("_shown").alias("recommended_posts"),
+                (F.count("_shown") / F.count("*")).cast("double").alias("share"),
+                F.coalesce(F.sum("_shown"), F.lit(0)).cast("bigint").alias("recommendations")]
+    per_topic = catalogue.groupBy("topic").agg(*summary())
+    overall = catalogue.agg(*summary()).select(F.lit("*").alias("topic"), "*")
+    return per_topic.unionByName(overall)
+
+
+RECOMMENDATION_COVERAGE_SQL = f"""
+WITH {EVENTS_CTE},
+sc AS (SELECT p.post_id, CAST(COALESCE(sum(e.target), 0) + 1 AS DOUBLE) / (count(e.target) + 10) AS score
+       FROM post_text p LEFT JOIN ev e USING (post_id) GROUP BY p.post_id),
+lk AS (SELECT DISTINCT user_id, post_id FROM feed_data WHERE target = 1),
+au AS (SELECT user_id FROM user_data WHERE user_id IN (SELECT user_id FROM feed_data)),
+cand AS (SELECT au.user_id, sc.post_id, sc.score FROM au, sc
+         WHERE NOT EXISTS (SELECT 1 FROM lk WHERE lk.user_id = au.user_id AND lk.post_id = sc.post_id)),
+rk AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, post_id) AS rank FROM cand),
+shown AS (SELECT post_id, count(*) AS n FROM rk WHERE rank <= 10 GROUP BY post_id),
+cat AS (SELECT p.post_id, lower(regexp_replace(p.topic, '^\\s+|\\s+$', '', 'g')) AS topic, s.n
+        FROM post_text p LEFT JOIN shown s USING (post_id))
+SELECT topic, count(*) AS posts, count(n) AS recommended_posts, CAST(count(n) AS DOUBLE) / count(*) AS share,
+       CAST(COALESCE(sum(n), 0) AS BIGINT) AS recommendations FROM cat GROUP BY topic
+UNION ALL
+SELECT '*', count(*), count(n), CAST(count(n) AS DOUBLE) / count(*), CAST(COALESCE(sum(n), 0) AS BIGINT) FROM cat
+"""

@@ -73,3 +73,18 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, for the tables one job run writes."""
     stamp = datetime.now().strftime("%Y%m%d%H%M%S")
     return f"{store_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def sizing_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Aims at about ``target_partition_bytes`` per shuffle partition (never fewer than two waves
+    of tasks), lets adaptive execution coalesce toward that size, and splits scans the same way.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }

@@ -228,3 +228,11 @@ def test_hashing_encoder_truncates_and_keeps_nulls(spark):
     got = {r["post_id"]: r["embedding"] for r in embed_texts(df, encoder_factory=lambda: enc).collect()}
     assert got[1] == got[2] and got[3] is None and len(got[1]) == 16
     assert sum(x * x for x in got[1]) == pytest.approx(1.0, abs=1e-5)
+
+
+def test_sizing_conf_scales_with_input():
+    from feedwise.session import sizing_conf
+    small = sizing_conf(10 << 20, cores=8)
+    big = sizing_conf(100 << 40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)

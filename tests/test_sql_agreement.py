@@ -80,6 +80,7 @@ CASES = {
     "recommend_active_users_baseline": (recommend.recommend_active_users_baseline,
                                         recommend.RECOMMEND_ACTIVE_USERS_BASELINE_SQL),
     "unliked_candidates": (recommend.unliked_candidates, recommend.UNLIKED_CANDIDATES_SQL),
+    "recommendation_coverage": (recommend.recommendation_coverage, recommend.RECOMMENDATION_COVERAGE_SQL),
     "export_feed_csv": (io.export_feed_csv, io.EXPORT_FEED_CSV_SQL),
     "post_text_csv_roundtrip": (io.post_text_csv_roundtrip, io.POST_TEXT_CSV_ROUNDTRIP_SQL),
     "union_feed_batches": (io.union_feed_batches, io.UNION_FEED_BATCHES_SQL),

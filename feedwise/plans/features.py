@@ -174,6 +174,7 @@ def enriched(t) -> DataFrame:
 
 
 def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events of known users and posts joined to the profile, text and topic."""
     return enriched(tables(spark, data_dir))
 
 

@@ -74,6 +74,7 @@ LIKES_TABLE_SQL = "SELECT DISTINCT user_id, post_id FROM feed_data WHERE target
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events with target 1, with target 0 and unlabelled, as checked before fitting."""
     ev = events(tables(spark, data_dir), "target")
     return ev.agg(F.count_if(F.col("target") == 1).alias("positives"),
                   F.count_if(F.col("target") == 0).alias("negatives"),

@@ -16,6 +16,7 @@ SOURCE_NAMES = ["user_data", "post_text", "post_vectors", "feed_data", "rec_requ
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count (repeats included) and column count of each source table."""
     t = tables(spark, data_dir)
     return profile.table_shapes({name: t.table(name) for name in SOURCE_NAMES})
 
@@ -63,6 +64,7 @@ NULL_PROFILE_SQL = " UNION ALL ".join([_null_sql("user_data", _USER_COLS), _null
 
 
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest post in code points and the first and last moments of the log."""
     t = tables(spark, data_dir)
     return profile.value_ranges(t.posts, t.feed)
 

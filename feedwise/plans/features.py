@@ -9,7 +9,7 @@ from feedwise.operators.posts import post_feature_table
 from feedwise.operators.recommend import likes_from_events
 from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.session import new_run_folder
-from feedwise.sources.store import TableStore, save_table
+from feedwise.sources.store import TableStore, read_key_ranges, save_table
 
 _STAT_INPUT = ("event_id", "timestamp", "user_id", "target")
 
@@ -120,8 +120,13 @@ UNION ALL SELECT 'likes', count(*) FROM (SELECT DISTINCT user_id, post_id FROM f
 """
 
 
-def read_published_features(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Publish the three tables with replace, read them back and check each equals its builder."""
+READ_KEYS = {"user_features": "user_id", "post_features": "post_id", "likes": "user_id"}
+
+
+def read_published_features(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                            parts: int = 8) -> DataFrame:
+    """Publish the three tables with replace, read them back in parallel key ranges, and check each
+    equals its builder."""
     t = tables(spark, data_dir)
     store = store or TableStore(spark, new_run_folder(spark, "read_published_features"))
     expected = {"user_features": user_features(t), "post_features": post_features(t),
@@ -129,7 +134,7 @@ def read_published_features(spark: SparkSession, data_dir: str, store: TableStor
     out = []
     for name, table in expected.items():
         store.write(name, table, "replace")
-        back = store.read(name).select(*table.columns)
+        back = read_key_ranges(store.read(name), READ_KEYS[name], parts).select(*table.columns)
         same = back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
         out.append((name, back.count(), same))
     return spark.createDataFrame(out, "table_name string, rows bigint, matches boolean")

@@ -75,6 +75,29 @@ class TableStore:
         return self.spark.read.parquet(*[f"{self.root}/{name}/{v}" for v in live])
 
 
+def read_key_ranges(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """``df`` read as ``parts`` disjoint ranges of an integer key plus one part for null keys.
+
+    Ranges are half-open [lo, hi) except the last, which includes the maximum, so no row
+    is read twice or lost at an edge. Each range is a filter the Parquet scan pushes down
+    to row-group statistics; the union equals ``df`` whatever ``parts`` is.
+    """
+    if parts < 1:
+        raise ValueError("parts must be at least 1")
+    bounds = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+    pieces = [df.filter(F.col(key).isNull())]
+    if bounds["lo"] is not None:
+        lo, hi = int(bounds["lo"]), int(bounds["hi"])
+        step = max(1, -(-(hi - lo + 1) // parts))
+        edges = list(range(lo, hi + 1, step)) + [hi + 1]
+        for start, end in zip(edges[:-1], edges[1:]):
+            pieces.append(df.filter((F.col(key) >= start) & (F.col(key) < end)))
+    out = pieces[0]
+    for piece in pieces[1:]:
+        out = out.unionByName(piece)
+    return out
+
+
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the table read back from it."""
     if partition_by:

@@ -99,3 +99,13 @@ def test_read_published_features_match(spark):
     got = features.read_published_features(spark, data_dir("odd")).collect()
     assert {r["table_name"] for r in got} == {"user_features", "post_features", "likes"}
     assert all(r["matches"] for r in got)
+
+
+def test_key_range_reads_do_not_depend_on_parts(spark):
+    from feedwise.sources.store import read_key_ranges
+    df = spark.createDataFrame([(i if i % 13 else None, i) for i in range(-20, 500, 3)], "k bigint, v bigint")
+    for parts in (1, 3, 7, 1000):
+        back = read_key_ranges(df, "k", parts)
+        assert back.count() == df.count() and back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+    with pytest.raises(ValueError):
+        read_key_ranges(df, "k", 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedwise.functions.hashing import seeded_key_sql
+from feedwise.functions.text import text_length
 from feedwise.operators import sampling
 from feedwise.operators.activity import user_activity_stats_all_rows
 from feedwise.operators.posts import distinct_vectors, embedding_columns
@@ -57,13 +58,21 @@ FROM ev WHERE user_id IS NOT NULL AND target IS NOT NULL"""
 STRATUM_ROW_NUMBER_SQL = stratum_row_number_sql()
 
 
-def training_sample(t, method: str, count: int, seed: int) -> DataFrame:
-    """The sampled events joined to user and post attributes (unknown keys dropped)."""
+def training_sample(t, method: str, count: int, seed: int, with_text: bool = True) -> DataFrame:
+    """The sampled events joined to user and post attributes (unknown keys dropped).
+
+    Without ``with_text`` the post's text is replaced by its length, computed once per post,
+    so a post's text is not copied onto every sampled event.
+    """
     if method not in sampling.METHODS:
         raise ValueError(f"unknown sampling method {method!r}; expected one of {sampling.METHODS}")
     ev = events(t)
     drawn = sampling.draw(ev, method, count, seed, ev.count())
-    return drawn.join(t.users, "user_id").join(t.posts, "post_id").select(*SAMPLE_COLUMNS)
+    if with_text:
+        return drawn.join(t.users, "user_id").join(t.posts, "post_id").select(*SAMPLE_COLUMNS)
+    posts = t.posts.select("post_id", "topic", text_length(F.col("text")).cast("int").alias("length"))
+    cols = [c for c in SAMPLE_COLUMNS if c != "text"] + ["length"]
+    return drawn.join(t.users, "user_id").join(posts, "post_id").select(*cols)
 
 
 def _saved_sample(spark, data_dir, method, count, seed, job):

@@ -15,9 +15,9 @@ from feedwise.plans.sampling import SPLIT_CTE, labelled_rows
 ONE_HOT_COLUMNS = ["gender", "exp_group", "os", "source"]
 
 
-def split_rows(t, test_size: float = 0.2) -> DataFrame:
+def split_rows(t, test_size: float = 0.2, with_text: bool = True) -> DataFrame:
     """Labelled enriched rows with their train/test split."""
-    return attach_split(labelled_rows(t), test_size)
+    return attach_split(labelled_rows(t, with_text), test_size)
 
 
 def baseline_post_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +127,8 @@ def activity_features(rows: DataFrame) -> DataFrame:
 
 def activity_feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's sorted feature columns on both splits, statistics fitted on train, nulls filled."""
-    rows = activity_features(split_rows(tables(spark, data_dir)))
-    filled = rows.withColumn("length", F.coalesce(F.char_length("text"), F.lit(0)).cast("int"))
+    rows = activity_features(split_rows(tables(spark, data_dir), with_text=False))
+    filled = rows.withColumn("length", F.coalesce(F.col("length"), F.lit(0)).cast("int"))
     filled = filled.fillna(0, subset=["age", "exp_group", "gender"]).fillna("0", subset=["city", "os", "source", "topic"])
     return filled.select("event_id", "split", "target", "age", "city", "exp_group", "gender", "length", "os", "source",
                          "topic", "user_avg_actions_per_day", "user_like_ratio", "user_target_ratio")
@@ -203,8 +203,8 @@ def encode_train_test(spark: SparkSession, data_dir: str, k: float = 1.0, f: flo
 
     Output: event_id, split, target and the encoded feature columns in name order.
     """
-    rows = activity_features(split_rows(tables(spark, data_dir)))
-    rows = rows.withColumn("length", F.coalesce(F.char_length("text"), F.lit(0)).cast("int"))
+    rows = activity_features(split_rows(tables(spark, data_dir), with_text=False))
+    rows = rows.withColumn("length", F.coalesce(F.col("length"), F.lit(0)).cast("int"))
     rows = rows.withColumn("age", F.coalesce("age", F.lit(0)))
     train = rows.filter(F.col("split") == "train")
     prior = encoding.label_prior(train)

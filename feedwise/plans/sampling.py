@@ -161,9 +161,18 @@ SELECT {cols}, {EMBEDDING_SELECT} FROM s JOIN pv v USING (post_id)"""
 TRAINING_SET_WITH_EMBEDDINGS_SQL = training_set_with_embeddings_sql()
 
 
-def labelled_rows(t) -> DataFrame:
+def labelled_rows(t, with_text: bool = True) -> DataFrame:
+    """Labelled events of known users and posts with their attributes.
+
+    Without ``with_text`` the post contributes its length (computed once per post) instead of text.
+    """
     from feedwise.plans.features import enriched
-    return enriched(t).filter(F.col("target").isNotNull())
+    if with_text:
+        return enriched(t).filter(F.col("target").isNotNull())
+    posts = t.posts.select("post_id", "topic", text_length(F.col("text")).cast("int").alias("length"))
+    labelled = events(t).filter(F.col("target").isNotNull())
+    cols = [c for c in SAMPLE_COLUMNS if c != "text"] + ["length"]
+    return labelled.join(t.users, "user_id").join(posts, "post_id").select(*cols)
 
 
 def time_split(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:

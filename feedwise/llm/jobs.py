@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedwise.llm import langid, packing, personal, secrets
+from feedwise.llm import langid, packing, personal, scoring, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +46,13 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         _joined_spans(F.col("findings")).alias("spans"))
 
 
+def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from four fifths of the documents' keys."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = langid.fold(F.col("doc_id"), 5) == 1
+    return scoring.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -10,9 +10,11 @@ the pieces of the same length.
 
 from __future__ import annotations
 
-import os
+import json
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,14 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from feedwise.session import checkpoint_dir
 
-CACHED_UNITS = 300_000
+CACHED_UNITS = 400_000
 RANK_GROUP_ROWS = 1 << 20
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Byte-level vocabularies write a byte as the character of its number if that prints, else as one from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_OF = {chr(b): b for b in _PRINTED} | {
+    chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 class UnitEncoder:
@@ -29,13 +37,24 @@ class UnitEncoder:
 
     A unit is a stretch between spaces with its leading space. The byte-level
     tokenizer never joins tokens over such a border unless white space lies on
-    both sides of it, in which case the stretches stay together.
+    both sides of it, in which case the stretches stay together. The vocabulary
+    is read from a tokenizer file and merged by rank, which gives that file's ids
+    several times faster.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        from tokenizers import Tokenizer
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        import tiktoken
+        spec = json.loads(tokenizer_json)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(map(_BYTE_OF.__getitem__, token)): n for token, n in spec["model"]["vocab"].items()
+                 if token not in special}
+        coding = tiktoken.Encoding("units", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.plain = coding.encode_ordinary
+        self.with_special = lambda unit: coding.encode(unit, allowed_special="all")
+        self.bytes_of = np.zeros(1 + max([*ranks.values(), *special.values()]), np.int64)
+        for token, n in ranks.items():
+            self.bytes_of[n] = len(token)
+        self.marks = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.end_id = end_id
         self.clear()
 
@@ -48,27 +67,37 @@ class UnitEncoder:
         self.units = 1
 
     def _learn(self, known: dict[str, int], pieces: set[str], lead: str) -> None:
-        new = list(pieces - known.keys())
+        """Encode new units: those that keep their borders in one text, the others one by one."""
+        new = pieces - known.keys()
         if not new:
             return
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast([lead + p for p in new], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        self.ids.append(np.fromiter((i for c in coded for i in c), np.uint32, int(sizes.sum())))
+        marked = self.marks.search
+        own = [p for p in new if not lead or not p or p[-1].isspace() or marked(p)]
+        joint = list(new.difference(own))
+        ids = np.array(self.plain(" " + " ".join(joint)) if joint else [], np.uint32)
+        until = np.cumsum([len(p.encode()) + 1 for p in joint])
+        sizes = np.diff(np.searchsorted(np.cumsum(self.bytes_of[ids]), until, "right"), prepend=0)
+        coded = [self.with_special(lead + p) if marked(p) else self.plain(lead + p) for p in own]
+        self.ids += [ids, np.array([i for c in coded for i in c], np.uint32)]
+        sizes = np.concatenate([sizes, [len(c) for c in coded]]).astype(np.int64)
         self.at.append(self.size + np.cumsum(sizes) - sizes)
         self.length.append(sizes)
-        self.open_end.append(np.array([p[-1:].isspace() or (not p and bool(lead)) for p in new]))
+        self.open_end.append(np.array([False] * len(joint) + [p[-1:].isspace() or (not p and bool(lead)) for p in own]))
         self.size += int(sizes.sum())
-        known.update(zip(new, range(self.units, self.units + len(new))))
+        known.update(zip(joint + own, range(self.units, self.units + len(new))))
         self.units += len(new)
 
     def _numbers(self, split: list[list[str]]) -> np.ndarray:
         """Unit numbers of all texts, one text after another, each closed by unit 0."""
+        flat = list(chain.from_iterable(split))
         self._learn(self.opening, {p[0] for p in split}, "")
-        self._learn(self.inner, {x for p in split for x in p[1:]}, " ")
-        total = sum(map(len, split)) + len(split)
-        opening, inner = self.opening, self.inner
-        return np.fromiter((n for p in split for n in (opening[p[0]], *map(inner.__getitem__, p[1:]), 0)),
-                           np.int64, total)
+        self._learn(self.inner, set(flat), " ")
+        counts = np.array([len(p) for p in split])
+        out = np.zeros(len(flat) + len(split), np.int64)
+        out[np.arange(len(flat)) + np.repeat(np.arange(len(split)), counts)] = np.fromiter(
+            map(self.inner.__getitem__, flat), np.int64, len(flat))
+        out[np.cumsum(counts + 1) - counts - 1] = [self.opening[p[0]] for p in split]
+        return out
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, number of ids of each text), end ids included."""

@@ -30,7 +30,7 @@ END = 256
 NODE_SHARE = 1 << 20
 WORD_SHARE = 1 << 20
 END_WORD = 0
-SLICE = 4 << 20
+SLICE = 1 << 19
 
 
 def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -117,6 +117,26 @@ class ByteModel:
         return out
 
 
+class Remembered:
+    """``ByteModel.log10`` with a table of earlier answers; grams that share a slot displace each other."""
+
+    def __init__(self, model: ByteModel, bits: int = 20):
+        self.model, self.shift = model, np.uint64(64 - bits)
+        self.keys, self.values = np.full(1 << bits, ~np.uint64(0)), np.zeros(1 << bits)
+
+    def log10(self, values: np.ndarray) -> np.ndarray:
+        slot = (values * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+        out = self.values[slot]
+        new = np.flatnonzero(self.keys[slot] != values)
+        if len(new):
+            unique, first, back = np.unique(values[new], return_index=True, return_inverse=True)
+            found = self.model.log10(unique)
+            out[new] = found[back]
+            at = slot[new[first]]
+            self.keys[at], self.values[at] = unique, found
+        return out
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Counts by key of several (keys, counts)."""
     keys, counts = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
@@ -186,18 +206,18 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     names = ["row", "word", "times", key, "n_tokens", "n_known", "base", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_grams = Remembered(model)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(2), SLICE):
                 size = len(offsets) - 1
-                unique, back = np.unique(grams(data, offsets), return_inverse=True)
-                score = np.add.reduceat(model.log10(unique)[back], offsets[:-1] + np.arange(size))
+                score = np.add.reduceat(known_grams.log10(grams(data, offsets)), offsets[:-1] + np.arange(size))
                 words = Words(data, offsets)
                 text_of = np.repeat(np.arange(size), np.diff(words.bounds))
                 hashes = words.hashes(lower=True)
                 at, known = _find(frequent, hashes)
                 _, ended = _find(frequent, np.full(1, END_WORD, np.uint64))
                 end = logs[np.searchsorted(frequent, END_WORD)] if ended[0] else None
-                base = np.bincount(text_of[known], logs[at[known]], size) + (end or 0)
+                base = np.bincount(text_of[known], logs[at[known]], size).astype(float) + (end or 0)
                 n_known = np.bincount(text_of[known], minlength=size) + (end is not None)
                 rows = batch.column(0).slice(first, size)
                 spread = _spread(rows.to_numpy())

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedwise.llm import langid, packing, personal, scoring, secrets
+from feedwise.llm import langid, packing, personal, repeats, scoring, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,6 +53,12 @@ def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
 
 
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop passages of 20 words that stand earlier in the corpus; digests of what is left."""
+    kept = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

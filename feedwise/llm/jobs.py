@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedwise.llm import langid, packing, personal, repeats, scoring, secrets
+from feedwise.llm import jaccard, langid, packing, personal, repeats, scoring, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,6 +59,11 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.near_duplicates(_table(spark, data_dir, "documents"))
+
+
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedwise.llm import jaccard, langid, packing, personal, repeats, scoring, secrets
+from feedwise.llm import decontaminate, jaccard, langid, packing, personal, repeats, scoring, secrets
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,6 +64,11 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or edited: a row per document and item."""
+    return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 1,024 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -25,6 +25,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+# Everything in ASCII but letters and digits: what is left are words without punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE = _mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _LOWER_BYTE = _BYTE.copy()
 _LOWER_BYTE[65:91] = _BYTE[97:123]
@@ -60,9 +62,9 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
 class Words:
     """Words of consecutive texts: ``starts`` and ``ends`` in bytes, and ``bounds``, the texts' first words."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR):
         self.data = data
-        inside = ~_SEPARATOR[data]
+        inside = ~separator[data]
         cuts = offsets[(offsets > 0) & (offsets < len(data))]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]

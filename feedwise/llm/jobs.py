@@ -25,12 +25,17 @@ def _joined_spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: str) -> Column:
+    """The number of spans of one kind, as n_kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the fixed rules, a digest of their spans, and all spans."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = secrets.find_secrets(docs, secrets.train(docs)).drop("text")
     rules = ["assign", "access", "hex"]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in rules]
+    counts = [_count("secrets", k) for k in rules]
     own = F.filter("secrets", lambda s: s["kind"].isin(rules))
     return found.select("doc_id", *counts, F.sha2(_joined_spans(own), 256).alias("base_sha256"),
                         _joined_spans(F.col("secrets")).alias("spans"))
@@ -40,7 +45,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts of the basic kinds, a digest of their spans, and all spans."""
     basic = ["email", "ip", "card", "phone"]
     found = personal.find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("findings", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in basic]
+    counts = [_count("findings", k) for k in basic]
     own = F.filter("findings", lambda s: s["kind"].isin(basic))
     return found.select("doc_id", *counts, F.sha2(_joined_spans(own), 256).alias("base_sha256"),
                         _joined_spans(F.col("findings")).alias("spans"))

@@ -13,7 +13,7 @@ def text_length(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """All words of a text, lower-cased by Unicode rules, in order of appearance."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower)
 
 
 def distinct_words(text: Column) -> Column:

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from feedwise.operators.ordering import global_positions
 
 DEFAULT_K = 10
-# Rankings of at most this many posts are broadcast to the slot join.
-BROADCAST_RANKING_ROWS = 5_000_000
 
 
 def baseline_post_scores(posts: DataFrame, events: DataFrame) -> DataFrame:
@@ -53,8 +51,7 @@ def top_unliked(demand: DataFrame, scores: DataFrame, likes: DataFrame) -> DataF
     slots = (demand.filter(F.col("k") > 0).join(liked_counts, "user_id", "left")
              .select("user_id", "k", F.explode(F.when(reach >= 1, F.sequence(F.lit(1).cast("bigint"), reach.cast("bigint")))
                                                .otherwise(F.array().cast("array<bigint>"))).alias("post_rank")))
-    ranking = F.broadcast(ranked) if n_posts <= BROADCAST_RANKING_ROWS else ranked
-    candidates = (slots.join(ranking, "post_rank")
+    candidates = (slots.join(ranked, "post_rank")
                   .join(likes.select("user_id", "post_id"), ["user_id", "post_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy("post_rank")
     return (candidates.withColumn("rank", F.row_number().over(order))

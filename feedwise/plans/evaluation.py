@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedwise.operators import encoding, metrics
 from feedwise.operators.activity import STAT_COLUMNS, user_activity_stats
-from feedwise.operators.model import MAX_VOCABULARY
 from feedwise.operators.recommend import baseline_post_scores
 from feedwise.operators.split import attach_split, time_split
 from feedwise.plans.common import EVENTS_CTE, events, tables
@@ -213,9 +212,7 @@ def encode_train_test(spark: SparkSession, data_dir: str, k: float = 1.0, f: flo
         rows = encoding.apply_target_encoding(rows, column, table, prior, f"{column}_te")
     vocab = {}
     for c in ONE_HOT_COLUMNS:
-        values = [r[0] for r in train.select(F.col(c).cast("string")).distinct().limit(MAX_VOCABULARY + 1).collect()]
-        if len(values) > MAX_VOCABULARY:
-            raise ValueError(f"{c} has more than {MAX_VOCABULARY} values; target-encode it instead")
+        values = [r[0] for r in train.select(F.col(c).cast("string")).distinct().collect()]
         vocab[c] = sorted(values, key=lambda v: (v is None, v or ""))
     for column, values in vocab.items():
         rows = encoding.one_hot_columns(rows, column, values)

@@ -8,7 +8,7 @@ Parquet row-group statistics push down to the scan.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -24,10 +24,8 @@ def daily_batches(feed: DataFrame) -> list[tuple[date, DataFrame]]:
     days = sorted(r[0] for r in feed.select(F.to_date("timestamp").alias("d")).distinct().collect() if r[0])
     out = []
     for day in days:
-        start = datetime.combine(day, time.min)
-        end = start + timedelta(days=1)
-        batch = feed.filter((F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
-                            & (F.col("timestamp") < F.lit(end).cast("timestamp_ntz")))
+        start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + timedelta(days=1)))
+        batch = feed.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end))
         out.append((day, batch))
     return out
 

@@ -170,7 +170,7 @@ WHERE user_id NOT IN (SELECT user_id FROM user_data) OR post_id NOT IN (SELECT p
 def cold_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile users with no row of any kind in the log."""
     t = tables(spark, data_dir)
-    return t.users.join(t.feed.select("user_id"), "user_id", "left_anti")
+    return t.users.join(t.feed.select("user_id").distinct(), "user_id", "left_anti")
 
 
 COLD_USERS_SQL = "SELECT * FROM user_data WHERE user_id NOT IN (SELECT user_id FROM feed_data)"

@@ -197,7 +197,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "view_without_target": event_checks.select("view_without_target").scalar(),
         "like_with_target": event_checks.select("like_with_target").scalar(),
         "late_events": late_events.scalar(),
-        "cold_users": t.users.join(t.feed.select("user_id"), "user_id", "left_anti").agg(F.count("*")).scalar(),
+        "cold_users": t.users.join(t.feed.select("user_id").distinct(), "user_id", "left_anti").agg(F.count("*")).scalar(),
         "posts_without_vector": t.posts.join(with_vector, "post_id", "left_anti").agg(F.count("*")).scalar(),
         "unknown_vector_posts": (t.vectors.select("post_id").distinct()
                                  .join(t.posts.select("post_id"), "post_id", "left_anti").agg(F.count("*")).scalar()),

@@ -41,7 +41,7 @@ def recommend_active_users_baseline(spark: SparkSession, data_dir: str, k: int =
     """The ten best unliked posts by baseline score for every profile user active in the log, stored."""
     t = tables(spark, data_dir)
     ev = events(t, "post_id", "target")
-    active = t.users.select("user_id").join(t.feed.select("user_id"), "user_id", "left_semi")
+    active = t.users.select("user_id").join(t.feed.select("user_id").distinct(), "user_id", "left_semi")
     best = top_unliked(active.withColumn("k", F.lit(int(k))), baseline_post_scores(t.posts, ev),
                        likes_from_events(t.feed))
     table = (best.join(t.posts.select("post_id", "text", "topic"), "post_id")
@@ -90,7 +90,7 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = 10) ->
     """
     from feedwise.operators.engagement import normalized_topic
     t = tables(spark, data_dir)
-    active = t.users.select("user_id").join(t.feed.select("user_id"), "user_id", "left_semi")
+    active = t.users.select("user_id").join(t.feed.select("user_id").distinct(), "user_id", "left_semi")
     best = top_unliked(active.withColumn("k", F.lit(int(k))),
                        baseline_post_scores(t.posts, events(t, "post_id", "target")), likes_from_events(t.feed))
     shown = best.groupBy("post_id").agg(F.count("*").alias("_shown"))

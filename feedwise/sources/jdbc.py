@@ -26,10 +26,10 @@ def read_jdbc(spark: SparkSession, url: str, table: str, key: str | None = None,
         return reader.load()
     bounds = (spark.read.format("jdbc").option("url", url).options(**options)
               .option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}").load().first())
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return reader.load()
-    return (reader.option("partitionColumn", key).option("lowerBound", int(bounds["lo"]))
-            .option("upperBound", int(bounds["hi"]) + 1).option("numPartitions", partitions).load())
+    return (reader.option("partitionColumn", key).option("lowerBound", int(bounds[0]))
+            .option("upperBound", int(bounds[1]) + 1).option("numPartitions", partitions).load())
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "replace",

@@ -236,3 +236,20 @@ def test_sizing_conf_scales_with_input():
     big = sizing_conf(100 << 40, cores=8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_words_are_matched_before_lower_casing(spark):
+    from feedwise.functions.text import words
+    row = spark.createDataFrame([("İstanbul Éa_1 x",)], "text string").select(words(F.col("text")).alias("w")).first()
+    assert len(row.w) == 3 and row.w[1:] == ["éa_1", "x"]
+
+
+def test_like_delay_ignores_clock_changes(spark):
+    from feedwise.operators.engagement import _clock_seconds
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = [_clock_seconds(F.lit(t).cast("timestamp_ntz")) for t in ("2021-11-07 04:00:00.25", "2021-11-07 00:00:00")]
+        assert spark.range(1).select((at[0] - at[1]).cast("double")).first()[0] == 14400.25
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -21,6 +21,7 @@ from feedwise.llm.wordhash import Words, ngrams, text_slices
 
 PART_WORDS = 1 << 21
 SLICE = 4 << 20
+LAST = (1 << 63) - 1
 PACKED = "part bigint, answer boolean, docs binary, sizes binary, keys binary, anchors binary"
 
 
@@ -136,9 +137,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, text: str = "text") -> Dat
     Earlier means in a document with a smaller doc_id, or before it in the same one. Returns doc_id,
     n_words, n_removed and kept, the other words joined by one space. A null or empty text has no
     words; rows that repeat a doc_id count as one document and are not held against each other.
+    Rows without a doc_id do so too and come after all others.
     """
     block = window // 2
-    docs = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+    docs = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     words = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // 6
     bits = max(0, int(words // PART_WORDS).bit_length())
     placed = docs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
@@ -193,4 +195,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, text: str = "text") -> Dat
 
     hits = _shared(docs, stretches, bits, np.uint32, True)
     earlier = _shared(beside(hits), around_hits, bits, np.uint64, False)
-    return beside(earlier).mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    kept = beside(earlier).mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    return kept.withColumn("doc_id", F.nullif(F.col("doc_id"), F.lit(LAST)))

@@ -1,6 +1,6 @@
 """Conversations as training text with a loss mask that fits the tokens exactly.
 
-A whole conversation is rendered once and tokenized once with character offsets.
+A whole conversation is rendered once and tokenized once with the offsets of its tokens.
 The mark between roles and texts is the tokenizer's end-of-text token, which no
 token can cross; the same characters inside a text are escaped, reversibly.
 """
@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from feedwise.llm.vocabulary import Vocabulary
+
 MARK = "<|endoftext|>"
 
 
@@ -26,14 +28,15 @@ def unescape(text: str) -> str:
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """The text of a conversation, and where each turn's own text stands in it."""
+    """The text of a conversation, and where each turn's own text stands in it, in bytes."""
     parts, spans, at = [MARK], [], len(MARK)
     for role, text in turns:
         role, text = escape(role), escape(text)
-        start = at + len(role) + len(MARK)
-        spans.append((start, start + len(text)))
+        start = at + len(role.encode()) + len(MARK)
+        end = start + len(text.encode())
+        spans.append((start, end))
         parts += [role, MARK, text, MARK]
-        at = start + len(text) + len(MARK)
+        at = end + len(MARK)
     return "".join(parts), spans
 
 
@@ -52,13 +55,6 @@ def loss_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     return mask
 
 
-def _tokenizer(spec: str):
-    from tokenizers import Tokenizer, processors
-    tokenizer = Tokenizer.from_str(spec)
-    tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    return tokenizer
-
-
 def format_conversations(turns: DataFrame, tokenizer_path: str, learned: tuple[str, ...] = ("assistant",)) -> DataFrame:
     """One row per conversation: conv_id, formatted text, token ids, and the loss mask over the tokens.
 
@@ -71,18 +67,17 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, learned: tuple[s
     whole = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(one)).alias("turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(spec)
+        vocabulary = Vocabulary(spec)
         for batch in batches:
             for at in range(0, len(batch), 64):
                 part = batch.slice(at, 64)
                 talks = [[(t["role"], t["text"]) for t in talk] for talk in part.column(1).to_pylist()]
                 made = [render(talk) for talk in talks]
-                coded = tokenizer.encode_batch([m[0] for m in made], add_special_tokens=False)
-                masks = [loss_mask(np.array(c.offsets).reshape(-1, 2),
-                                   [s for s, t in zip(m[1], talk) if t[0] in learned])
-                         for c, m, talk in zip(coded, made, talks)]
+                coded = [np.array(vocabulary.encode(text), np.int32) for text, _ in made]
+                masks = [loss_mask(vocabulary.offsets(ids), [s for s, t in zip(m[1], talk) if t[0] in learned])
+                         for ids, m, talk in zip(coded, made, talks)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([m[0] for m in made]), pa.array([c.ids for c in coded], pa.list_(pa.int32())),
+                    [part.column(0), pa.array([m[0] for m in made]), pa.array(coded, pa.list_(pa.int32())),
                      pa.array(masks, pa.list_(pa.bool_()))], ["conv_id", "formatted", "ids", "loss_mask"])
 
     kind = turns.schema["conv_id"].dataType.simpleString()
@@ -98,14 +93,14 @@ def read_conversations(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
         spec = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(spec)
+        vocabulary = Vocabulary(spec)
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
             turns = [[{"role": r, "text": t} for r, t in read_turns(f)] for f in batch.column(1).to_pylist()]
             learned = []
             for ids, mask in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 edges = np.flatnonzero(np.diff(np.array([False, *mask, False]).astype(np.int8)))
-                learned.append("".join(unescape(tokenizer.decode(ids[a:b], skip_special_tokens=False))
+                learned.append("".join(unescape(vocabulary.decode(ids[a:b]).decode())
                                        for a, b in zip(edges[::2], edges[1::2])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(turns, kind), pa.array(learned, pa.string()),

@@ -10,7 +10,6 @@ the pieces of the same length.
 
 from __future__ import annotations
 
-import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -20,16 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from feedwise.llm.vocabulary import Vocabulary
 from feedwise.session import checkpoint_dir
 
 CACHED_UNITS = 400_000
 RANK_GROUP_ROWS = 1 << 20
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# Byte-level vocabularies write a byte as the character of its number if that prints, else as one from 256 on.
-_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_OF = {chr(b): b for b in _PRINTED} | {
-    chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
 
 class UnitEncoder:
@@ -37,24 +31,13 @@ class UnitEncoder:
 
     A unit is a stretch between spaces with its leading space. The byte-level
     tokenizer never joins tokens over such a border unless white space lies on
-    both sides of it, in which case the stretches stay together. The vocabulary
-    is read from a tokenizer file and merged by rank, which gives that file's ids
-    several times faster.
+    both sides of it, in which case the stretches stay together.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        import tiktoken
-        spec = json.loads(tokenizer_json)
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(map(_BYTE_OF.__getitem__, token)): n for token, n in spec["model"]["vocab"].items()
-                 if token not in special}
-        coding = tiktoken.Encoding("units", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        self.plain = coding.encode_ordinary
-        self.with_special = lambda unit: coding.encode(unit, allowed_special="all")
-        self.bytes_of = np.zeros(1 + max([*ranks.values(), *special.values()]), np.int64)
-        for token, n in ranks.items():
-            self.bytes_of[n] = len(token)
-        self.marks = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        vocabulary = Vocabulary(tokenizer_json)
+        self.plain, self.with_special, self.bytes_of = vocabulary.plain, vocabulary.encode, vocabulary.sizes
+        self.marks = re.compile("|".join(map(re.escape, vocabulary.special)) or "(?!)")
         self.end_id = end_id
         self.clear()
 

@@ -7,21 +7,33 @@ from pyspark.sql import DataFrame, functions as F
 from feedwise.session import checkpoint_dir
 
 
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Every node's larger neighbours, joined to the smallest node around it instead."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Every node and its smaller neighbours, joined to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    others = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return others.union(least)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root): the smallest node that can be reached, for every node of the (a, b) edges.
+    """(node, root): the smallest node that can be reached, for every node of the (a, b) edges between different nodes.
 
-    Each round gives every node the smallest label among its neighbours and then that label's own
-    label, so long chains shorten by half. Labels are stored between rounds.
+    Each round moves edges towards the smallest nodes, until every node hangs on the root itself;
+    the number of rounds grows with the logarithm of the graph's size. Edges are stored between rounds.
     """
     checkpoint_dir(edges.sparkSession)
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root")).checkpoint()
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
     while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))
-        closer = labels.join(near, "node").select("node", "root", F.least("root", "near").alias("next"))
-        jump = labels.select(F.col("node").alias("next"), F.col("root").alias("far"))
-        moved = closer.join(jump, "next").select("node", "root", F.least("next", "far").alias("new")).checkpoint()
-        changed = moved.where(F.col("new") != F.col("root")).limit(1).count()
-        labels = moved.select("node", F.col("new").alias("root"))
-        if not changed:
-            return labels
+        before, state = state, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        edges = _hang_smaller(_hang_larger(edges).distinct()).distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        edges.select("b", "b").distinct())

@@ -25,7 +25,7 @@ def plain(text):
 def test_basic_kinds_equal_the_plain_rules(documents):
     rnd = random.Random(5)
     # Made-up personal data, and noise of the characters that the patterns care about.
-    texts = [None, "", "a.b@c.de_x@y.zz é 1.2.3.4.5.6.7.8 😀 300.1.1.1 001.002.003.255", "4111 1111 1111 1111 x 4111-1111-1111-1112",
+    texts = [None, "", "a.b@c.de_x@y.zz é 1.2.3.4.5.6.7.8 😀 300.1.1.1 001.002.003.255 10.0.0.1 0.0.00.000", "4111 1111 1111 1111 x 4111-1111-1111-1112",
              "+1 (555) 010-9999 tel +12 +1-2-3-4-5-6-7-8-9", "a@b@c.d", "9" * 5000, "x" * 50_000 + "@", "4242424242424242"]
     texts += ["".join(rnd.choice("ab@.+- ()0123456789é😀") for _ in range(rnd.randrange(90))) for _ in range(600)]
     texts += ["".join(rnd.choice("0123456789 -") for _ in range(70)) for _ in range(300)]

@@ -37,3 +37,9 @@ def test_repeated_rows_and_empty_tables(documents):
     got = repeats.remove_repeats(documents([(1, text), (1, text), (2, text)])).collect()
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 30)]
     assert repeats.remove_repeats(documents([])).count() == 0
+
+
+def test_rows_without_a_key_come_last(documents):
+    text = " ".join(map(str, range(30)))
+    got = repeats.remove_repeats(documents([(None, text), (5, text), (None, "a b")])).collect()
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in got} == {(None, 30, 30), (5, 30, 0), (None, 2, 0)}

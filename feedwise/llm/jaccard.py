@@ -1,9 +1,10 @@
 """Groups of documents whose word shingles overlap almost entirely.
 
 Documents with equal shingle sets count once. Two sets that link differ in few
-shingles, a number that follows from their sizes. So if the shingles are dealt to
-slightly more parts than that, some part is equal in both; documents that share a
-part form a block. Within a block, the product of the document-by-shingle incidence
+shingles, so they share one of their rarest, and documents that share one of these
+form a block. Passages that many documents hold are not rare, so they join no blocks.
+Rarity comes from a table of counts of fixed size; any order gives the same groups, a
+good one gives small blocks. Within a block, the product of the document-by-shingle incidence
 matrix with its transpose counts the overlaps of all pairs, and pairs under the
 bound that their sizes give are discarded. Large blocks are multiplied in tiles.
 """
@@ -20,7 +21,7 @@ from feedwise.llm.graph import connected_components
 from feedwise.llm.wordhash import Words, _mixed, ngrams, text_slices
 
 TILE = 1024
-CLASS_RATIO = 1.5
+COUNTED_BITS = 21
 SPARSE = 12
 
 
@@ -55,25 +56,47 @@ def _set_keys(text: np.ndarray, gram: np.ndarray, count: int) -> tuple[np.ndarra
     return sizes, _mixed(keys + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _parts(text: np.ndarray, gram: np.ndarray, sizes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, key of a part): parts of each set, under its own size class and the next one if it can link there."""
-    steps = np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO)).astype(np.int64)
-    out = []
-    for up in (0, 1):
-        level = steps + up
-        above = CLASS_RATIO ** (level + 1.0)
-        differ = np.floor(2 * above * (1 - least) / (1 + least)).astype(np.int64)
-        used = (differ > 0) & (sizes >= (0 if up == 0 else least * CLASS_RATIO ** level.astype(float) - 1))
-        chosen = used[text]
-        owner, value = text[chosen], gram[chosen]
-        if not len(owner):
-            continue
-        part = ((value >> np.uint64(32)) * (differ[owner] + 3).astype(np.uint64)) >> np.uint64(32)
-        starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])]))
-        total = np.add.reduceat(_mixed(value), starts)
-        label = level[owner[starts]].astype(np.uint64) << np.uint64(40)
-        out.append((owner[starts], _mixed(total ^ _mixed(label + part[starts])).view(np.int64)))
-    return tuple(np.concatenate([o[k] for o in out]) if out else np.zeros(0, np.int64) for k in (0, 1))
+def _spread(docs: DataFrame, size: int) -> np.ndarray:
+    """How many documents hold the shingles of each of ``2 ** COUNTED_BITS`` hash ranges."""
+    stretch = (1 << COUNTED_BITS) // 64
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                held += np.bincount(_range_of(shingle_sets(data, offsets, size)[1]), minlength=len(held))
+        if held.any():
+            held = np.minimum(held, 65535).astype("<u2")
+            yield pa.RecordBatch.from_arrays([pa.array(range(64)), pa.array([h.tobytes() for h in np.split(held, 64)])],
+                                             ["stretch", "held"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(stretch, np.int64)
+        for held in table.column("held"):
+            total += np.frombuffer(held.as_py(), "<u2")
+        held = np.minimum(total, (1 << 32) - 1).astype("<u4")
+        return pa.table({"stretch": table.column("stretch").slice(0, 1), "held": pa.array([held.tobytes()])})
+
+    kind = "stretch bigint, held binary"
+    out = np.zeros((64, stretch), np.uint32)
+    for row in docs.select("text").mapInArrow(count, kind).groupBy("stretch").applyInArrow(add, kind).collect():
+        out[row["stretch"]] = np.frombuffer(row["held"], "<u4")
+    return out.ravel()
+
+
+def _range_of(gram: np.ndarray) -> np.ndarray:
+    return (_mixed(gram) >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def rarest(text: np.ndarray, gram: np.ndarray, sizes: np.ndarray, spread: np.ndarray,
+           least: float) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, shingle): of each set, so many of its rarest shingles that two sets that link share one of them."""
+    order = np.lexsort((gram, spread[_range_of(gram)], text))
+    text, gram = text[order], gram[order]
+    starts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
+    kept = sizes + (-round(100 * least) * sizes) // 100 + 1
+    chosen = np.arange(len(text)) - starts[text] < kept[text]
+    return text[chosen], gram[chosen]
 
 
 def links(text: np.ndarray, gram: np.ndarray, count: int, least: float) -> np.ndarray:
@@ -132,6 +155,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, least: float = 0.9, text: st
     without words links with nothing, not even with its like.
     """
     docs = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
+    spread = _spread(docs, size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,14 +173,15 @@ def near_duplicates(docs: DataFrame, size: int = 3, least: float = 0.9, text: st
                 _, kept = np.unique(keys, return_index=True)
                 once = np.zeros(len(keys), bool)
                 once[kept] = True
-                owner, part = _parts(text_of[once[text_of]], gram[once[text_of]], sizes, least)
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys[owner])], ["part", "node"])
-
-    parts = (docs.select("text").mapInArrow(split, "part bigint, node bigint")
-             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part"))
-    shared = (parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-              .where(F.col("hub") != F.col("last")).select("part", "hub"))
-    near = parts.join(shared, "part").where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+                inside = once[text_of]
+                owner, rare = rarest(text_of[inside], gram[inside], np.where(once, sizes, 0), spread, least)
+                yield pa.RecordBatch.from_arrays([pa.array(rare.view(np.int64)), pa.array(keys[owner])], ["shingle", "node"])
+
+    rare = (docs.select("text").mapInArrow(split, "shingle bigint, node bigint")
+            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shingle"))
+    shared = (rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+              .where(F.col("hub") != F.col("last")).select("shingle", "hub"))
+    near = rare.join(shared, "shingle").where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     blocks = connected_components(near)
 
     described = docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint").checkpoint()

@@ -1,12 +1,16 @@
 """Groups of documents whose word shingles overlap almost entirely.
 
 Documents with equal shingle sets count once. Two sets that link differ in few
-shingles, so they share one of their rarest, and documents that share one of these
-form a block. Passages that many documents hold are not rare, so they join no blocks.
-Rarity comes from a table of counts of fixed size; any order gives the same groups, a
-good one gives small blocks. Within a block, the product of the document-by-shingle incidence
-matrix with its transpose counts the overlaps of all pairs, and pairs under the
-bound that their sizes give are discarded. Large blocks are multiplied in tiles.
+shingles, a number that follows from their sizes, and blocks are found in one of two ways.
+From a similarity of ``PARTS_FROM`` on, shingles are dealt to slightly more parts than
+that number, so that some part is equal in both; documents that share a part form a
+block. Below it such parts would hold too few shingles to tell texts apart, so blocks are
+documents that share one of their rarest shingles: passages that many documents hold are
+not rare and join no blocks. Rarity comes from a table of counts of fixed size.
+
+Within a block, the product of the document-by-shingle incidence matrix with its
+transpose counts the overlaps of all pairs, and pairs under the bound that their sizes
+give are discarded. Large blocks are multiplied in tiles.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from feedwise.llm.wordhash import Words, _mixed, ngrams, text_slices
 
 TILE = 1024
 COUNTED_BITS = 21
+CLASS_RATIO = 1.5
+PARTS_FROM = 0.9
 SPARSE = 12
 
 
@@ -56,6 +62,27 @@ def _set_keys(text: np.ndarray, gram: np.ndarray, count: int) -> tuple[np.ndarra
     return sizes, _mixed(keys + sizes.astype(np.uint64)).view(np.int64)
 
 
+def _parts(text: np.ndarray, gram: np.ndarray, sizes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, key of a part): parts of each set, under its own size class and the next one if it can link there."""
+    steps = np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO)).astype(np.int64)
+    out = []
+    for up in (0, 1):
+        level = steps + up
+        above = CLASS_RATIO ** (level + 1.0)
+        differ = np.floor(2 * above * (1 - least) / (1 + least)).astype(np.int64)
+        used = (differ > 0) & (sizes >= (0 if up == 0 else least * CLASS_RATIO ** level.astype(float) - 1))
+        chosen = used[text]
+        owner, value = text[chosen], gram[chosen]
+        if not len(owner):
+            continue
+        part = ((value >> np.uint64(32)) * (differ[owner] + 3).astype(np.uint64)) >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])]))
+        total = np.add.reduceat(_mixed(value), starts)
+        label = level[owner[starts]].astype(np.uint64) << np.uint64(40)
+        out.append((owner[starts], _mixed(total ^ _mixed(label + part[starts])).view(np.int64)))
+    return tuple(np.concatenate([o[k] for o in out]) if out else np.zeros(0, np.int64) for k in (0, 1))
+
+
 def _spread(docs: DataFrame, size: int) -> np.ndarray:
     """How many documents hold the shingles of each of ``2 ** COUNTED_BITS`` hash ranges."""
     stretch = (1 << COUNTED_BITS) // 64
@@ -155,7 +182,7 @@ def near_duplicates(docs: DataFrame, size: int = 3, least: float = 0.9, text: st
     without words links with nothing, not even with its like.
     """
     docs = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
-    spread = _spread(docs, size)
+    spread = None if least >= PARTS_FROM else _spread(docs, size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,14 +201,17 @@ def near_duplicates(docs: DataFrame, size: int = 3, least: float = 0.9, text: st
                 once = np.zeros(len(keys), bool)
                 once[kept] = True
                 inside = once[text_of]
-                owner, rare = rarest(text_of[inside], gram[inside], np.where(once, sizes, 0), spread, least)
-                yield pa.RecordBatch.from_arrays([pa.array(rare.view(np.int64)), pa.array(keys[owner])], ["shingle", "node"])
-
-    rare = (docs.select("text").mapInArrow(split, "shingle bigint, node bigint")
-            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shingle"))
-    shared = (rare.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-              .where(F.col("hub") != F.col("last")).select("shingle", "hub"))
-    near = rare.join(shared, "shingle").where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+                if spread is None:
+                    owner, key = _parts(text_of[inside], gram[inside], sizes, least)
+                else:
+                    owner, key = rarest(text_of[inside], gram[inside], np.where(once, sizes, 0), spread, least)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(keys[owner])], ["key", "node"])
+
+    signs = (docs.select("text").mapInArrow(split, "key bigint, node bigint")
+             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key"))
+    shared = (signs.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+              .where(F.col("hub") != F.col("last")).select("key", "hub"))
+    near = signs.join(shared, "key").where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
     blocks = connected_components(near)
 
     described = docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint").checkpoint()

@@ -1,8 +1,8 @@
 """Benchmark items inside training documents, also where a copy was edited.
 
-Word n-grams of the items are looked up in every document. Those that few documents
-hold are the seeds: a passage around a seed is aligned with the whole item by the
-Smith-Waterman method, and the alignment's share of a perfect score is the similarity.
+Word n-grams of the items are looked up in every document. Each passage around one is
+aligned with the whole item by the Smith-Waterman method, and the alignment's share of
+a perfect score is the similarity.
 Words are compared without case and punctuation.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, functions as F
 from feedwise.llm.wordhash import PUNCTUATION, Words, ngrams, text_slices
 
 BLOCK_CHARS = 8 << 20
-SEEDS_KEPT = 0.75
 
 
 def align(passage: np.ndarray, item: np.ndarray, match: int = 2, mismatch: int = -1, gap: int = -1) -> int:
@@ -41,7 +40,7 @@ def item_words(texts: list[str]) -> list[np.ndarray]:
 
 
 def _passages(docs: DataFrame, items: list[np.ndarray], n: int) -> DataFrame:
-    """(doc_id, item, seeds, words): passages around n-grams that a document shares with an item."""
+    """(doc_id, item, words): passages around n-grams that a document shares with an item."""
     grams = [ngrams(w, min(n, max(len(w), 1))) for w in items]
     sizes = np.array([len(w) for w in items])
     key, owner = np.concatenate(grams), np.repeat(np.arange(len(items)), [len(g) for g in grams])
@@ -57,7 +56,7 @@ def _passages(docs: DataFrame, items: list[np.ndarray], n: int) -> DataFrame:
             for first, data, offsets in text_slices(batch.column(1)):
                 words = Words(data, offsets, PUNCTUATION)
                 hashes, room = words.hashes(lower=True), words.room()
-                spans: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+                spans: dict[tuple[int, int], list[tuple[int, int]]] = {}
                 for size in lengths:
                     own = ngrams(hashes, size)
                     at = np.flatnonzero(coarse[own >> np.uint64(44)] & (room[:len(own)] >= size))
@@ -68,37 +67,24 @@ def _passages(docs: DataFrame, items: list[np.ndarray], n: int) -> DataFrame:
                             start, reach = a - place[k], int(sizes[owner[k]])
                             spans.setdefault((text, int(owner[k])), []).append(
                                 (max(int(words.bounds[text]), int(start) - reach // 2),
-                                 min(int(words.bounds[text + 1]), int(start) + reach + reach // 2), int(k)))
+                                 min(int(words.bounds[text + 1]), int(start) + reach + reach // 2)))
                 rows = []
                 for (text, item), found in spans.items():
                     found.sort()
-                    begin, end, seeds = found[0][0], found[0][1], set()
-                    for a, b, k in found:
+                    begin, end = found[0]
+                    for a, b in found:
                         if a > end:
-                            rows.append((text, item, sorted(seeds), hashes[begin:end].view(np.int64)))
-                            begin, end, seeds = a, b, set()
+                            rows.append((text, item, hashes[begin:end].view(np.int64)))
+                            begin, end = a, b
                         end = max(end, b)
-                        seeds.add(k)
-                    rows.append((text, item, sorted(seeds), hashes[begin:end].view(np.int64)))
+                    rows.append((text, item, hashes[begin:end].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([first + r[0] for r in rows], pa.int64())),
                      *(pa.array([r[k] for r in rows], t) for k, t in
-                       ((1, pa.int64()), (2, pa.list_(pa.int64())), (3, pa.list_(pa.int64()))))],
-                    ["doc_id", "item", "seeds", "words"])
+                       ((1, pa.int64()), (2, pa.list_(pa.int64()))))],
+                    ["doc_id", "item", "words"])
 
-    return docs.mapInArrow(run, "doc_id bigint, item bigint, seeds array<bigint>, words array<bigint>")
-
-
-def _rare(passages: DataFrame, seed_count: int) -> np.ndarray:
-    """Which seeds are rare: those no more frequent than ``SEEDS_KEPT`` of their item's seeds are."""
-    seeds = passages.select("doc_id", "item", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(
-        F.countDistinct("doc_id").alias("n")).toArrow()
-    item, seed, count = (seeds.column(c).to_numpy() for c in ("item", "seed", "n"))
-    rare = np.zeros(seed_count, bool)
-    order = np.argsort(item, kind="stable")
-    for group in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(item) else []:
-        rare[seed[group]] = count[group] <= np.quantile(count[group], SEEDS_KEPT, method="higher")
-    return rare
+    return docs.mapInArrow(run, "doc_id bigint, item bigint, words array<bigint>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, least: float = 0.5) -> DataFrame:
@@ -121,17 +107,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, least: float =
             continue
         names, items = [r[0] for r in rows], [r[1] for r in rows]
         passages = _passages(docs, items, n).checkpoint()
-        rare = _rare(passages, sum(map(len, items)))
 
-        def score(batches: Iterator[pa.RecordBatch], names=names, items=items, rare=rare) -> Iterator[pa.RecordBatch]:
+        def score(batches: Iterator[pa.RecordBatch], names=names, items=items) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 kept, values = [], []
-                for k, (item, seeds, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 2, 3)))):
-                    if rare[seeds].any():
-                        value = align(np.array(words, np.int64).view(np.uint64), items[item]) / (2 * len(items[item]))
-                        if value >= least:
-                            kept.append(k)
-                            values.append((names[item], value))
+                for k, (item, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 2)))):
+                    value = align(np.array(words, np.int64).view(np.uint64), items[item]) / (2 * len(items[item]))
+                    if value >= least:
+                        kept.append(k)
+                        values.append((names[item], value))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(kept, pa.int64())), pa.array([v[0] for v in values], pa.int64()),
                      pa.array([v[1] for v in values], pa.float64())], ["doc_id", "item_id", "similarity"])

@@ -42,3 +42,12 @@ def test_copies_and_edits_are_found_and_others_left(spark, documents, monkeypatc
         assert {(r.doc_id, r.item_id) for r in got} == want
     assert dc.find_leaks(documents(rows), bench.limit(0)).count() == 0
     assert dc.find_leaks(documents([]), bench).count() == 0
+
+
+def test_an_edited_copy_is_found_beside_whole_copies(spark, documents):
+    item = [f"w{k}" for k in range(38)]
+    edited = [w if k % 4 or k > 30 else "edited" for k, w in enumerate(item)]
+    rows = [(k, " ".join(["before"] * 9 + item)) for k in range(3)] + [(9, " ".join(["before"] * 9 + edited))]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    got = {r.doc_id: r.similarity for r in dc.find_leaks(documents(rows), bench).collect()}
+    assert got.keys() == {0, 1, 2, 9} and got[0] == 1 and 0.5 <= got[9] < 1

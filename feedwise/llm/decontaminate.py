@@ -1,8 +1,9 @@
 """Benchmark items inside training documents, also where a copy was edited.
 
-Word n-grams of the items are looked up in every document. Each passage around one is
-aligned with the whole item by the Smith-Waterman method, and the alignment's share of
-a perfect score is the similarity.
+A passage is aligned with the whole item by the Smith-Waterman method, and the alignment's
+share of a perfect score is the similarity. Only passages that can reach the smallest accepted
+similarity are aligned: an alignment that good spans few words and holds either a number of the
+item's word pairs, or three words of the item in a row with one foreign word between each two.
 Words are compared without case and punctuation.
 """
 
@@ -16,18 +17,28 @@ from pyspark.sql import DataFrame, functions as F
 
 from feedwise.llm.wordhash import PUNCTUATION, Words, ngrams, text_slices
 
-BLOCK_CHARS = 8 << 20
-
-
-def align(passage: np.ndarray, item: np.ndarray, match: int = 2, mismatch: int = -1, gap: int = -1) -> int:
-    """The best local alignment score of two word sequences."""
-    steps = -gap * np.arange(1, len(item) + 1)
-    row, best = np.zeros(len(item) + 1, np.int64), 0
-    for word in passage:
-        own = np.maximum(row[:-1] + np.where(item == word, match, mismatch), np.maximum(row[1:] + gap, 0))
-        row[1:] = np.maximum.accumulate(own + steps) - steps
-        best = max(best, int(row.max()))
-    return best
+BLOCK_CHARS = 1 << 20
+ALIGNED_CELLS = 1 << 15
+# Word hashes that stand for no word and differ, so that padding never matches.
+NO_WORD, NO_ITEM_WORD = np.uint64(0), np.uint64(1)
+
+
+def align(passage: np.ndarray, item: np.ndarray, match: int = 2, mismatch: int = -1, gap: int = -1) -> np.ndarray:
+    """The best local alignment score of two word sequences, or of each row of two tables of sequences."""
+    item = item.T
+    steps = (-gap * np.arange(1, len(item) + 1, dtype=np.int32)).reshape(-1, *[1] * (item.ndim - 1))
+    row = np.zeros((len(item) + 1, *item.shape[1:]), np.int32)
+    best = row[1:].copy()
+    for word in passage.T:
+        own = np.where(item == word, np.int32(match), np.int32(mismatch))
+        own += row[:-1]
+        np.maximum(own, row[1:] + np.int32(gap), out=own)
+        np.maximum(own, 0, out=own)
+        own += steps
+        np.maximum.accumulate(own, axis=0, out=row[1:])
+        row[1:] -= steps
+        np.maximum(best, row[1:], out=best)
+    return best.max(axis=0, initial=0)
 
 
 def item_words(texts: list[str]) -> list[np.ndarray]:
@@ -39,55 +50,112 @@ def item_words(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-def _passages(docs: DataFrame, items: list[np.ndarray], n: int) -> DataFrame:
-    """(doc_id, item, words): passages around n-grams that a document shares with an item."""
-    grams = [ngrams(w, min(n, max(len(w), 1))) for w in items]
-    sizes = np.array([len(w) for w in items])
-    key, owner = np.concatenate(grams), np.repeat(np.arange(len(items)), [len(g) for g in grams])
-    place = np.concatenate([np.arange(len(g)) for g in grams])
-    order = np.argsort(key, kind="stable")
-    key, owner, place = key[order], owner[order], place[order]
-    lengths = sorted({min(n, int(s)) for s in sizes if s})
-    coarse = np.zeros(1 << 20, bool)
-    coarse[key >> np.uint64(44)] = True
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
-                words = Words(data, offsets, PUNCTUATION)
-                hashes, room = words.hashes(lower=True), words.room()
-                spans: dict[tuple[int, int], list[tuple[int, int]]] = {}
-                for size in lengths:
-                    own = ngrams(hashes, size)
-                    at = np.flatnonzero(coarse[own >> np.uint64(44)] & (room[:len(own)] >= size))
-                    low, high = (np.searchsorted(key, own[at], side) for side in ("left", "right"))
-                    for a, b, c in zip(at[high > low], low[high > low], high[high > low]):
-                        text = int(np.searchsorted(words.bounds, a, "right")) - 1
-                        for k in range(b, c):
-                            start, reach = a - place[k], int(sizes[owner[k]])
-                            spans.setdefault((text, int(owner[k])), []).append(
-                                (max(int(words.bounds[text]), int(start) - reach // 2),
-                                 min(int(words.bounds[text + 1]), int(start) + reach + reach // 2)))
-                rows = []
-                for (text, item), found in spans.items():
-                    found.sort()
-                    begin, end = found[0]
-                    for a, b in found:
-                        if a > end:
-                            rows.append((text, item, hashes[begin:end].view(np.int64)))
-                            begin, end = a, b
-                        end = max(end, b)
-                    rows.append((text, item, hashes[begin:end].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array([first + r[0] for r in rows], pa.int64())),
-                     *(pa.array([r[k] for r in rows], t) for k, t in
-                       ((1, pa.int64()), (2, pa.list_(pa.int64()))))],
-                    ["doc_id", "item", "words"])
-
-    return docs.mapInArrow(run, "doc_id bigint, item bigint, words array<bigint>")
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, least: float = 0.5) -> DataFrame:
+class Seeds:
+    """Word n-grams of the items, and where consecutive texts hold them."""
+
+    def __init__(self, items: list[np.ndarray], size: int):
+        grams = [ngrams(w, size) for w in items]
+        owner = np.repeat(np.arange(len(items)), [len(g) for g in grams])
+        key = np.concatenate([np.zeros(0, np.uint64), *grams])
+        order = np.argsort(key, kind="stable")
+        self.key, self.owner = key[order], owner[order]
+        self.coarse = np.zeros(1 << 20, bool)
+        self.coarse[key >> np.uint64(44)] = True
+
+    def find(self, grams: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(item, place) of every n-gram that an item holds, by item and place; ``fits`` tells which lie in one text."""
+        at = np.flatnonzero(self.coarse[grams >> np.uint64(44)] & fits[:len(grams)])
+        low, high = (np.searchsorted(self.key, grams[at], side) for side in ("left", "right"))
+        count = high - low
+        nth = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+        found = np.unique(self.owner[np.repeat(low, count) + nth] * (len(grams) + 1) + np.repeat(at, count))
+        return found // (len(grams) + 1), found % (len(grams) + 1)
+
+
+class Matcher:
+    """Finds the texts that hold a passage like one of ``items``, from a similarity of ``least`` on.
+
+    Let an alignment match m of an item's L words with x edits, so 2m - x >= 2 * least * L. It then spans
+    at most (3 - 2 * least) * L words of the text. Its m - 1 gaps hold at most x edits, and at most L - m of
+    them skip words of the item. Unless two gaps in a row are one foreign word each, at least
+    (1.2 * least - 0.4) * L - 1 gaps are empty: so many word pairs of the item are in the passage.
+    An item of fewer than six words needs one such pair in any case, an item of one word that word.
+    """
+
+    def __init__(self, items: list[np.ndarray], least: float):
+        self.items, self.least = items, least
+        self.sizes = np.array([len(w) for w in items])
+        self.span = np.maximum(np.floor((3 - 2 * least) * self.sizes + 1e-9).astype(np.int64), self.sizes)
+        self.pairs = np.maximum(np.ceil((1.2 * least - 0.4) * self.sizes - 1 - 1e-9).astype(np.int64), 1)
+        nothing = np.zeros(0, np.uint64)
+        self.single = Seeds([w if len(w) == 1 else nothing for w in items], 1)
+        self.double, self.spaced = Seeds(items, 2), Seeds(items, 3)
+
+    def _windows(self, hashes: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, begin, end) of the stretches that hold every alignment worth finding."""
+        room, parts = words.room(), []
+        item, at = self.single.find(ngrams(hashes, 1), room >= 1)
+        parts.append((item, at, at, at + 1))
+        item, at = self.double.find(ngrams(hashes, 2), room >= 2)
+        text = np.searchsorted(words.bounds, at, "right")
+        last = np.arange(len(at)) + self.pairs[item] - 1
+        first = np.flatnonzero(last < len(at))
+        last = last[first]
+        near = ((item[first] == item[last]) & (text[first] == text[last])
+                & (at[last] + 2 - at[first] <= self.span[item[first]]))
+        first, last = first[near], last[near]
+        parts.append((item[first], at[first], at[first], at[last] + 2))
+        grams = np.zeros(max(len(hashes) - 4, 0), np.uint64)
+        for k in (0, 1):
+            grams[k::2] = ngrams(hashes[k::2], 3)
+        item, at = self.spaced.find(grams, room >= 5)
+        parts.append((item, at, at, at + 5))
+        item, at, first, last = (np.concatenate(p) for p in zip(*parts))
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        begin = np.maximum(last - self.span[item], words.bounds[text])
+        end = np.minimum(first + self.span[item], words.bounds[text + 1])
+        order = np.lexsort((begin, item))
+        item, begin, end = item[order], begin[order], end[order]
+        if not len(item):
+            return item, begin, end
+        shift = item * (len(hashes) + 1)
+        reach = np.maximum.accumulate(shift + end)
+        heads = np.flatnonzero(np.concatenate([[True], (shift + begin)[1:] >= reach[:-1]]))
+        tails = np.append(heads[1:], len(item)) - 1
+        return item[heads], begin[heads], reach[tails] - shift[tails]
+
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, item, similarity) of the passages found in consecutive texts."""
+        words = Words(data, offsets, PUNCTUATION)
+        hashes = words.hashes(lower=True)
+        item, begin, end = self._windows(hashes, words)
+        # A long stretch is read in pieces of two spans that overlap by one, so each alignment lies whole in a piece.
+        span = self.span[item]
+        count = np.maximum(-(-(end - begin) // np.maximum(span, 1)) - 1, 1)
+        nth = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+        item, begin, end, span = (np.repeat(x, count) for x in (item, begin, end, span))
+        begin = begin + nth * span
+        end = np.minimum(begin + 2 * span, end)
+        value = np.zeros(len(item))
+        order = np.lexsort((end - begin, self.sizes[item]))
+        first = 0
+        while first < len(order):
+            size = int(self.sizes[item[order[first]]])
+            group = order[first:first + max(1, ALIGNED_CELLS // size)]
+            group = group[self.sizes[item[group]] <= size + size // 2]
+            first += len(group)
+            place = begin[group, None] + np.arange(int((end - begin)[group].max()))
+            inside = place < end[group, None]
+            passages = np.where(inside, hashes[np.minimum(place, len(hashes) - 1)], NO_WORD)
+            wanted = np.full((len(group), int(self.sizes[item[group]].max())), NO_ITEM_WORD)
+            for row, k in zip(wanted, item[group]):
+                row[:self.sizes[k]] = self.items[k]
+            value[group] = align(passages, wanted) / (2 * self.sizes[item[group]])
+        good = value >= self.least
+        return np.searchsorted(words.bounds, begin[good], "right") - 1, item[good], value[good]
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
     """(doc_id, item_id, similarity) of every document that holds a passage like a benchmark item.
 
     ``least`` is the smallest similarity, where 1 is a whole copy. The items are taken in blocks of
@@ -105,20 +173,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, least: float =
         rows = [(r["item_id"], w) for r, w in zip(rows, item_words([r["text"] for r in rows])) if len(w)]
         if not rows:
             continue
-        names, items = [r[0] for r in rows], [r[1] for r in rows]
-        passages = _passages(docs, items, n).checkpoint()
+        names, items = np.array([r[0] for r in rows], np.int64), [r[1] for r in rows]
 
-        def score(batches: Iterator[pa.RecordBatch], names=names, items=items) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], names=names, items=items) -> Iterator[pa.RecordBatch]:
+            matcher = Matcher(items, least)
             for batch in batches:
-                kept, values = [], []
-                for k, (item, words) in enumerate(zip(*(batch.column(c).to_pylist() for c in (1, 2)))):
-                    value = align(np.array(words, np.int64).view(np.uint64), items[item]) / (2 * len(items[item]))
-                    if value >= least:
-                        kept.append(k)
-                        values.append((names[item], value))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(kept, pa.int64())), pa.array([v[0] for v in values], pa.int64()),
-                     pa.array([v[1] for v in values], pa.float64())], ["doc_id", "item_id", "similarity"])
-
-        found = found.unionByName(passages.mapInArrow(score, schema))
+                for first, data, offsets in text_slices(batch.column(1)):
+                    text, item, value = matcher.find(data, offsets)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(first + text)), pa.array(names[item]), pa.array(value)],
+                        ["doc_id", "item_id", "similarity"])
+
+        found = found.unionByName(docs.mapInArrow(run, schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))

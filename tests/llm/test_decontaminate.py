@@ -51,3 +51,32 @@ def test_an_edited_copy_is_found_beside_whole_copies(spark, documents):
     bench = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
     got = {r.doc_id: r.similarity for r in dc.find_leaks(documents(rows), bench).collect()}
     assert got.keys() == {0, 1, 2, 9} and got[0] == 1 and 0.5 <= got[9] < 1
+
+
+def test_every_passage_similar_enough_is_found():
+    rnd = random.Random(4)
+    similar = 0
+    for _ in range(1500):
+        item = [f"w{k}" for k in range(rnd.choice([6, 10, 15, 20, 38]))]
+        changed, dropped, added = (rnd.random() * most for most in (0.4, 0.3, 1))
+        copy = []
+        for word in item:
+            if rnd.random() >= dropped:
+                copy.append("other" if rnd.random() < changed else word)
+            if rnd.random() < added:
+                copy.append("more")
+        text = " ".join(["before"] * rnd.randrange(80) + copy + ["after"] * rnd.randrange(80))
+        words, passage = dc.item_words([" ".join(item), text])
+        want = dc.align(passage, words) / (2 * len(item))
+        data = np.frombuffer(text.encode(), np.uint8)
+        found = dc.Matcher([words], 0.5).find(data, np.array([0, len(data)]))[2]
+        assert found.max(initial=0) == (want if want >= 0.5 else 0)
+        similar += want >= 0.5
+    assert similar > 300
+
+
+def test_a_copy_with_every_fifth_word_changed_is_found(spark, documents):
+    item = [f"w{k}" for k in range(15)]
+    edited = [w if k % 5 != 4 else "edited" for k, w in enumerate(item)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert dc.find_leaks(documents([(5, " ".join(edited))]), bench).count() == 1

@@ -75,6 +75,6 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack every document into sequences of 1,024 tokens."""
+    """Pack every document into sequences of 1,024 tokens: the place and a checksum of every piece."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer)
+    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer).drop("ids")

@@ -119,8 +119,10 @@ class UnitEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, end_id: int = 0,
-                 key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
-    """The token pieces of every document: key, start, length, ids_crc32, doc_tokens and, if asked for, ids.
+                 key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The token pieces of every document: key, start, length, ids_crc32, doc_tokens and ids.
+
+    ids holds the tokens as little-endian integers of two bytes, or of four if the vocabulary needs them.
 
     A null or empty text has the end id only. Rows that repeat a key are tokenized each on its own.
     """
@@ -129,12 +131,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, e
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = UnitEncoder(spec, end_id)
+        kind = np.dtype("<u2" if max(len(encoder.bytes_of), end_id) < 1 << 16 else "<u4")
         for batch in batches:
             names = batch.column(0)
             column = batch.column(1).fill_null("")
             for first, last in _runs(column):
                 ids, counts = encoder.encode(column.slice(first, last - first).to_pylist())
-                rows, starts, lengths, sums, totals, kept = [], [], [], [], [], []
+                rows, starts, lengths, sums, totals = [], [], [], [], []
                 at = 0
                 for row, n in enumerate(counts.tolist(), first):
                     for start in range(0, n, max_tokens):
@@ -144,20 +147,25 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, e
                         lengths.append(len(part))
                         sums.append(zlib.crc32(part.astype("<u4").tobytes()))
                         totals.append(n)
-                        if with_ids:
-                            kept.append(part.astype(np.int64))
                     at += n
                 columns = [names.take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64())
                                                                      for x in (starts, lengths, sums, totals))]
-                fields = [key, "start", "length", "ids_crc32", "doc_tokens"]
-                if with_ids:
-                    columns.append(pa.array(kept, pa.list_(pa.int64())))
-                    fields.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, fields)
+                bounds = np.concatenate([[0], np.cumsum(lengths)]) * kind.itemsize
+                columns.append(pa.Array.from_buffers(pa.binary(), len(rows), [
+                    None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids.astype(kind))]))
+                yield pa.RecordBatch.from_arrays(columns, [key, "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-    return docs.select(key, text).mapInArrow(run, schema + (", ids array<bigint>" if with_ids else ""))
+    schema = f"`{key}` {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
+    return docs.select(key, text).mapInArrow(run, schema)
+
+
+def _tokens(ids: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Lists of token ids from their bytes; ``lengths`` are the numbers of tokens."""
+    data = b"".join(ids.to_pylist())
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    values = np.frombuffer(data, f"<u{len(data) // max(int(bounds[-1]), 1) or 4}")
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
 def _runs(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[int, int]]:
@@ -216,7 +224,7 @@ def _slots(patterns: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int, order: list[str]) -> DataFrame:
-    """``pieces`` with sequence_id and offset; ``length`` is the number of tokens, at most ``max_tokens``.
+    """``pieces`` with sequence_id and offset, and ids as lists; ``length`` is the number of tokens, at most ``max_tokens``.
 
     The pieces are read several times and should be stored. Ranks are counted within groups of
     about a million rows, so a length that most pieces share is ranked by many tasks.
@@ -240,11 +248,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, order: list[str]) -> DataFra
             length, rank = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("length", "_rank"))
             at = np.searchsorted(starts, length * span + rank, "right") - 1
             sequence = slots["sequence"][at] + rank - slots["rank"][at]
-            columns = [batch.column(f.name) for f in fields]
+            columns = [_tokens(batch.column(f.name), length) if f.name == "ids" else batch.column(f.name) for f in fields]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(slots["offset"][at])],
                                              [*(f.name for f in fields), "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    schema = ", ".join(f"`{f.name}` {'array<int>' if f.name == 'ids' else f.dataType.simpleString()}" for f in fields)
     return ranked.mapInArrow(place, schema + ", sequence_id bigint, offset bigint")
 
 
@@ -253,9 +261,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024,
     """Pack all documents into sequences of at most ``max_tokens`` tokens.
 
     Returns a row per piece: key, start (tokens of the document before it), length, ids_crc32,
-    doc_tokens, sequence_id and offset. An empty table gives no rows.
+    doc_tokens, sequence_id, offset and ids, the tokens themselves. A sequence is the ids of its
+    pieces by offset. An empty table gives no rows.
     """
     checkpoint_dir(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer_path, max_tokens, end_id, key, text).checkpoint()
     packed = pack_pieces(pieces, max_tokens, [key, "start", "ids_crc32"])
-    return packed.select(key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return packed.select(key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")

@@ -57,6 +57,7 @@ def test_packed_pieces_cover_each_document_once(documents, tokenizer):
         for r in own:
             part = np.array(ids[r.start:r.start + r.length], "<u4")
             assert zlib.crc32(part.tobytes()) == r.ids_crc32
+            assert r.ids == part.tolist()
     by_sequence = {}
     for r in got:
         by_sequence.setdefault(r.sequence_id, []).append((r.offset, r.length))

@@ -3,9 +3,10 @@
 The byte model is a trie of contexts of up to ``ORDER`` bytes with the counts of what
 follows them. A byte is predicted by the longest known context; if it never followed
 there, an escape is paid and the next shorter context predicts it, with the bytes that
-the longer context knew left out. Counts are gathered by Spark over all training texts.
-A trie node stays if its count reaches a fixed fraction of all bytes, so the trie that
-tasks receive has a bounded size; the counts of the others go to the escapes.
+the longer context knew left out. Counts are gathered by Spark over all training texts
+and all are kept: each distinct gram of the texts to score is looked up once, in a task
+that holds the part of the trie below the gram's last two context bytes. The answers for
+the most frequent grams are sent to the scoring tasks; the rest meet theirs in a join.
 
 The word model gives every word its smoothed share of all training tokens. Words that
 make up a fixed fraction of the tokens are sent to the tasks; the rest meet their counts
@@ -29,6 +30,7 @@ BITS = np.uint64(9)
 END = 256
 NODE_SHARE = 1 << 20
 WORD_SHARE = 1 << 20
+SENT_GRAMS = 1 << 20
 END_WORD = 0
 SLICE = 1 << 19
 
@@ -117,10 +119,22 @@ class ByteModel:
         return out
 
 
+class Answers:
+    """log10 of the probabilities of known grams; NaN for others."""
+
+    def __init__(self, grams: np.ndarray, logs: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.logs = grams[order], np.append(logs[order], np.nan)
+
+    def log10(self, values: np.ndarray) -> np.ndarray:
+        at, known = _find(self.grams, values)
+        return self.logs[np.where(known, at, -1)]
+
+
 class Remembered:
-    """``ByteModel.log10`` with a table of earlier answers; grams that share a slot displace each other."""
+    """``log10`` of a model with a table of earlier answers; grams that share a slot displace each other."""
 
-    def __init__(self, model: ByteModel, bits: int = 20):
+    def __init__(self, model: ByteModel | Answers, bits: int = 20):
         self.model, self.shift = model, np.uint64(64 - bits)
         self.keys, self.values = np.full(1 << bits, ~np.uint64(0)), np.zeros(1 << bits)
 
@@ -171,7 +185,7 @@ def _rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def train_bytes(docs: DataFrame, text: str = "text", node_share: int = NODE_SHARE) -> ByteModel:
-    """Count all contexts of the texts; keep nodes seen at least once in ``node_share`` symbols."""
+    """A model that one process can hold: only nodes seen at least once in ``node_share`` symbols are kept."""
     counts = _counted(docs, text, grams).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
     levels = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("key").bitwiseAND((1 << int(BITS) * (k + 1)) - 1)
@@ -182,6 +196,48 @@ def train_bytes(docs: DataFrame, text: str = "text", node_share: int = NODE_SHAR
     return ByteModel([(gram[k == j].astype(np.uint64), n[k == j]) for j in range(ORDER + 1)], total)
 
 
+def gram_scores(docs: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
+    """(gram, n, log): each distinct gram of ``docs``, how often it occurs, and log10 of its probability.
+
+    The model holds every gram of ``training``. Contexts of two and more symbols are dealt to tasks by
+    their last two symbols; the shorter ones, 257 at most, are sent to all tasks.
+    """
+    trained = _counted(training, text, grams).checkpoint()
+    total = trained.agg(F.sum("n")).first()[0] or 0
+    short = []
+    for k in (0, 1):
+        gram = F.col("key").bitwiseAND((1 << int(BITS) * (k + 1)) - 1)
+        table = trained.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+        short.append((table.column("gram").to_numpy().astype(np.uint64), table.column("n").to_numpy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[b.column(c).to_numpy(zero_copy_only=False) for c in ("key", "n", "known")] for b in batches]
+        if not held:
+            return
+        key, n, known = map(np.concatenate, zip(*held))
+        key, known = key.astype(np.uint64), known.astype(bool)
+        longer = [_merged([(_suffix(key[known], k + 1), n[known])]) for k in range(2, ORDER + 1)]
+        model = ByteModel([*short, *longer], total)
+        key, n = key[~known], n[~known]
+        for first in range(0, len(key), SLICE):
+            part = key[first:first + SLICE]
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(n[first:first + SLICE]),
+                                              pa.array(model.log10(part))], ["gram", "n", "log"])
+
+    both = trained.withColumn("known", F.lit(True)).unionByName(_counted(docs, text, grams).withColumn("known", F.lit(False)))
+    dealt = both.repartition(F.shiftright("key", int(BITS)).bitwiseAND((1 << 2 * int(BITS)) - 1))
+    return dealt.mapInArrow(run, "gram bigint, n bigint, log double")
+
+
+def _most_frequent(answers: DataFrame, most: int) -> int:
+    """The smallest power of two so that at most ``most`` rows have a greater or equal n."""
+    sizes = {r["size"]: r["count"] for r in answers.groupBy(F.length(F.bin("n")).alias("size")).count().collect()}
+    least = max(sizes, default=0) + 1
+    while least > 1 and sum(c for s, c in sizes.items() if s >= least - 1) <= most:
+        least -= 1
+    return 1 << least - 1
+
+
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of all texts of ``docs`` by models learned from the texts of ``training``.
 
@@ -190,7 +246,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     repeat a key are scored each on its own.
     """
     checkpoint_dir(docs.sparkSession)
-    model = train_bytes(training, text)
+    answers = gram_scores(docs, training, text).checkpoint()
+    often = F.col("n") >= _most_frequent(answers, SENT_GRAMS)
+    sent = answers.where(often).select("gram", "log").toArrow()
+    model = Answers(sent.column("gram").to_numpy().astype(np.uint64), sent.column("log").to_numpy())
 
     def words_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         own = Words(data, offsets).hashes(lower=True)
@@ -203,14 +262,26 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     order = np.argsort(frequent)
     frequent, seen = frequent[order], common.column("n").to_numpy()[order]
     logs = np.log10(seen + 0.5)
-    names = ["row", "word", "times", key, "n_tokens", "n_known", "base", "score"]
+    names = ["row", "word", "gram", "times", key, "n_tokens", "n_known", "base", "score"]
+
+    def looked_up(batch: pa.RecordBatch, rows: pa.Array, keys: np.ndarray, gram: bool) -> pa.RecordBatch:
+        """A row for each word or gram that is not at hand and meets its count or answer in the join."""
+        columns = [rows, pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), gram)), pa.array(np.ones(len(keys), np.int64))]
+        columns += [pa.nulls(len(keys), t) for t in (batch.column(1).type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+        return pa.RecordBatch.from_arrays(columns, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_grams = Remembered(model)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(2), SLICE):
                 size = len(offsets) - 1
-                score = np.add.reduceat(known_grams.log10(grams(data, offsets)), offsets[:-1] + np.arange(size))
+                own = grams(data, offsets)
+                logs_of = known_grams.log10(own)
+                score = np.add.reduceat(np.nan_to_num(logs_of), offsets[:-1] + np.arange(size))
+                open_ones = np.flatnonzero(np.isnan(logs_of))
+                if len(open_ones):
+                    in_text = np.searchsorted(offsets[1:] + np.arange(size), open_ones)
+                    yield looked_up(batch, batch.column(0).slice(first, size).take(pa.array(in_text)), own[open_ones], True)
                 words = Words(data, offsets)
                 text_of = np.repeat(np.arange(size), np.diff(words.bounds))
                 hashes = words.hashes(lower=True)
@@ -223,27 +294,26 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 spread = _spread(rows.to_numpy())
                 nothing = np.zeros(size, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows, pa.array(spread), pa.array(nothing), batch.column(1).slice(first, size),
+                    [rows, pa.array(spread), pa.array(nothing == 1), pa.array(nothing), batch.column(1).slice(first, size),
                      *map(pa.array, (np.diff(words.bounds) + 1, n_known, base, score))], names)
                 rare = hashes[~known], text_of[~known]
                 if end is None:
                     rare = np.append(rare[0], np.full(size, END_WORD, np.uint64)), np.append(rare[1], np.arange(size))
                 if len(rare[0]):
-                    columns = [rows.take(pa.array(rare[1])), pa.array(rare[0].view(np.int64)),
-                               pa.array(np.ones(len(rare[0]), np.int64))]
-                    columns += [pa.nulls(len(rare[0]), t) for t in
-                                (batch.column(1).type, pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                    yield pa.RecordBatch.from_arrays(columns, names)
+                    yield looked_up(batch, rows.take(pa.array(rare[1])), rare[0], False)
 
     kind = docs.schema[key].dataType.simpleString()
     parts = docs.select(F.monotonically_increasing_id().alias("row"), key, text).mapInArrow(
-        run, f"row bigint, word bigint, times bigint, `{key}` {kind}, n_tokens bigint, n_known bigint, base double, score double")
+        run, f"row bigint, word bigint, gram boolean, times bigint, `{key}` {kind}, n_tokens bigint, n_known bigint, base double, score double")
     n = F.coalesce(F.col("n"), F.lit(0))
-    joined = parts.join(counts.withColumnRenamed("key", "word") if key != "key" else counts.toDF("word", "n"), "word", "left")
+    known = counts.select(F.col("key").alias("word"), F.lit(False).alias("gram"), "n", F.lit(None).cast("double").alias("log"))
+    rest = answers.where(~often).select(F.col("gram").alias("word"), F.lit(True).alias("gram"), F.lit(0).cast("bigint").alias("n"), "log")
+    joined = parts.join(known.unionByName(rest), ["word", "gram"], "left")
     summed = joined.groupBy("row").agg(
         F.max(key).alias(key), F.max("n_tokens").alias("n_tokens"),
         (F.max("n_known") + F.sum(F.when(n > 0, F.col("times")).otherwise(0))).alias("n_known"),
-        (F.max("base") + F.sum(F.col("times") * F.log10(n + 0.5))).alias("base_score"), F.max("score").alias("score"))
+        (F.max("base") + F.sum(F.when(F.col("gram"), 0).otherwise(F.col("times") * F.log10(n + 0.5)))).alias("base_score"),
+        (F.max("score") + F.sum(F.coalesce("log", F.lit(0)))).alias("score"))
     each = float(np.log10(tokens + 0.5 * (distinct + 1)))
     return summed.select(key, "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
                          (F.col("base_score") - F.col("n_tokens") * each).alias("base_score"), "score")

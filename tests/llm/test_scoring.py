@@ -54,6 +54,24 @@ def test_word_scores_equal_plain_counts_and_contexts_help(spark):
     assert sum(r.score for r in got.values() if r.held_out) > 0.75 * plain
 
 
+def test_rare_contexts_count_however_large_the_corpus(documents, monkeypatch):
+    rnd = random.Random(5)
+    texts = ["".join(rnd.choice(["the ", "tion", "a", "é", "x"]) for _ in range(80)) for _ in range(40)] + ["", "quiz", "quiz"]
+    docs = documents(enumerate(texts))
+    training = docs.where("doc_id % 3 > 0")
+    whole = scoring.train_bytes(training, node_share=1 << 40)
+    want = {}
+    for k, text in enumerate(texts):
+        s = symbols(text)
+        own = [sum(s[i - j] << (9 * j) for j in range(scoring.ORDER + 1)) for i in range(scoring.ORDER, len(s))]
+        want[k] = whole.log10(np.array(own, np.uint64)).sum()
+    monkeypatch.setattr(scoring, "NODE_SHARE", 50)
+    for sent in (1 << 20, 30, 0):
+        monkeypatch.setattr(scoring, "SENT_GRAMS", sent)
+        got = {r.doc_id: r.score for r in scoring.score_texts(docs, training).collect()}
+        assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
 def test_odd_rows(documents, monkeypatch):
     monkeypatch.setattr(scoring, "WORD_SHARE", 2)
     docs = documents([(1, None), (2, ""), (3, "a b"), (3, "a b"), (4, "long " * 100_000)])

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedwise.llm import decontaminate, jaccard, langid, packing, personal, repeats, scoring, secrets
+from feedwise.llm import decontaminate, jaccard, langid, packing, personal, repeats, scoring, secrets, tokencount
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,9 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 1,024 tokens: the place and a checksum of every piece."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer).drop("ids")
+
+
+def count_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokencount.count_tokens(_table(spark, data_dir, "documents"), tokenizer)

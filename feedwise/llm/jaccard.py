@@ -1,12 +1,11 @@
 """Groups of documents whose word shingles overlap almost entirely.
 
-Documents with equal shingle sets count once. Two sets that link differ in few
-shingles, a number that follows from their sizes, and blocks are found in one of two ways.
-From a similarity of ``PARTS_FROM`` on, shingles are dealt to slightly more parts than
-that number, so that some part is equal in both; documents that share a part form a
-block. Below it such parts would hold too few shingles to tell texts apart, so blocks are
-documents that share one of their rarest shingles: passages that many documents hold are
-not rare and join no blocks. Rarity comes from a table of counts of fixed size.
+Documents with equal shingle sets count once. Two sets that link miss few of each other's
+shingles, so they share a given number among the first shingles of both, in any order that
+holds for all sets. Each set sends so many of its shingles, learns which of them other sets
+sent too, and leaves out the most frequent ones; the rarest one that two linked sets share is
+always left. Sets that share such a shingle form blocks. A set with mostly unique shingles
+joins none, so passages that many documents quote do not chain their blocks together.
 
 Within a block, the product of the document-by-shingle incidence matrix with its
 transpose counts the overlaps of all pairs, and pairs under the bound that their sizes
@@ -19,16 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from feedwise.llm.graph import connected_components
 from feedwise.llm.wordhash import Words, _mixed, ngrams, text_slices
 
 TILE = 1024
 COUNTED_BITS = 21
-CLASS_RATIO = 1.5
-PARTS_FROM = 0.9
 SPARSE = 12
+# The share of its shingles that a set sends beyond those it needs, to tell rare shingles from frequent ones.
+EXTRA = 0.2
+# Shingles in more than this share of the documents are sent last. They are told from a sample, which
+# changes the work and never the result.
+COMMON, COMMON_SAMPLE = 0.01, 20_000
+FILTER_BITS = 23
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,68 +65,48 @@ def _set_keys(text: np.ndarray, gram: np.ndarray, count: int) -> tuple[np.ndarra
     return sizes, _mixed(keys + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _parts(text: np.ndarray, gram: np.ndarray, sizes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, key of a part): parts of each set, under its own size class and the next one if it can link there."""
-    steps = np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO)).astype(np.int64)
-    out = []
-    for up in (0, 1):
-        level = steps + up
-        above = CLASS_RATIO ** (level + 1.0)
-        differ = np.floor(2 * above * (1 - least) / (1 + least)).astype(np.int64)
-        used = (differ > 0) & (sizes >= (0 if up == 0 else least * CLASS_RATIO ** level.astype(float) - 1))
-        chosen = used[text]
-        owner, value = text[chosen], gram[chosen]
-        if not len(owner):
-            continue
-        part = ((value >> np.uint64(32)) * (differ[owner] + 3).astype(np.uint64)) >> np.uint64(32)
-        starts = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])]))
-        total = np.add.reduceat(_mixed(value), starts)
-        label = level[owner[starts]].astype(np.uint64) << np.uint64(40)
-        out.append((owner[starts], _mixed(total ^ _mixed(label + part[starts])).view(np.int64)))
-    return tuple(np.concatenate([o[k] for o in out]) if out else np.zeros(0, np.int64) for k in (0, 1))
-
-
-def _spread(docs: DataFrame, size: int) -> np.ndarray:
-    """How many documents hold the shingles of each of ``2 ** COUNTED_BITS`` hash ranges."""
-    stretch = (1 << COUNTED_BITS) // 64
+def _common(docs: DataFrame, size: int) -> np.ndarray:
+    """Which of ``2 ** COUNTED_BITS`` hash ranges hold a shingle of many documents."""
+    share = min(1.0, COMMON_SAMPLE / max(docs.count(), 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(1 << COUNTED_BITS, np.int64)
+        held, texts = np.zeros(1 << COUNTED_BITS, np.int64), 0
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 held += np.bincount(_range_of(shingle_sets(data, offsets, size)[1]), minlength=len(held))
-        if held.any():
-            held = np.minimum(held, 65535).astype("<u2")
-            yield pa.RecordBatch.from_arrays([pa.array(range(64)), pa.array([h.tobytes() for h in np.split(held, 64)])],
-                                             ["stretch", "held"])
+                texts += len(offsets) - 1
+        often = np.flatnonzero(held > COMMON / 4 * texts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(held[often], texts))], ["place", "held"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(stretch, np.int64)
-        for held in table.column("held"):
-            total += np.frombuffer(held.as_py(), "<u2")
-        held = np.minimum(total, (1 << 32) - 1).astype("<u4")
-        return pa.table({"stretch": table.column("stretch").slice(0, 1), "held": pa.array([held.tobytes()])})
-
-    kind = "stretch bigint, held binary"
-    out = np.zeros((64, stretch), np.uint32)
-    for row in docs.select("text").mapInArrow(count, kind).groupBy("stretch").applyInArrow(add, kind).collect():
-        out[row["stretch"]] = np.frombuffer(row["held"], "<u4")
-    return out.ravel()
+    found = (docs.sample(share, 7).select("text").mapInArrow(count, "place bigint, held bigint")
+             .groupBy("place").agg(F.sum("held").alias("held")))
+    texts = found.where("place = -1").select("held").first()
+    # A range holds some shingles by chance, hence the constant.
+    limit = COMMON * (texts["held"] if texts else 0) + 50
+    out = np.zeros(1 << COUNTED_BITS, bool)
+    out[[r["place"] for r in found.where((F.col("place") >= 0) & (F.col("held") > limit)).select("place").collect()]] = True
+    return out
 
 
 def _range_of(gram: np.ndarray) -> np.ndarray:
     return (_mixed(gram) >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
 
 
-def rarest(text: np.ndarray, gram: np.ndarray, sizes: np.ndarray, spread: np.ndarray,
-           least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, shingle): of each set, so many of its rarest shingles that two sets that link share one of them."""
-    order = np.lexsort((gram, spread[_range_of(gram)], text))
+def signs(text: np.ndarray, gram: np.ndarray, sizes: np.ndarray, common: np.ndarray,
+          least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, shingle) that each set sends, and for each set how many of the shared ones it may leave out.
+
+    Of n shingles, a partner holds at least ``needed`` = least * n, and is itself at least that large. With
+    ``spare`` shingles beyond the n - needed that may be foreign, two linked sets share ``spare`` of the smaller one.
+    """
+    percent = round(100 * least)
+    needed = lambda n: -((-percent * n) // 100)
+    spare = lambda n: np.minimum(np.ceil(EXTRA * n).astype(np.int64), needed(n))
+    order = np.lexsort((_mixed(gram), common[_range_of(gram)], text))
     text, gram = text[order], gram[order]
     starts = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-    kept = sizes + (-round(100 * least) * sizes) // 100 + 1
-    chosen = np.arange(len(text)) - starts[text] < kept[text]
-    return text[chosen], gram[chosen]
+    sent = np.arange(len(text)) - starts[text] < (sizes - needed(sizes) + spare(sizes))[text]
+    return text[sent], gram[sent], np.maximum(spare(needed(sizes)) - 1, 0)
 
 
 def links(text: np.ndarray, gram: np.ndarray, count: int, least: float) -> np.ndarray:
@@ -174,15 +157,38 @@ def _tile_edges(table: pa.Table, size: int, least: float) -> pa.Table:
     return pa.table({"a": pa.array(nodes), "b": pa.array(nodes[label])})
 
 
+def _blocks(sent: DataFrame) -> DataFrame:
+    """(node, root) of every set that shares a rare shingle with another, from (key, node, spare)."""
+    same = Window.partitionBy("key")
+    shared = (sent.select("*", F.count("*").over(same).alias("held"), F.min("node").over(same).alias("first"), F.max("node").over(same).alias("last"))
+              .where("first != last").select("key", "node", "spare", "held"))
+    often = Window.partitionBy("node").orderBy(F.desc("held"), F.desc("key"))
+    rare = (shared.repartition("node").dropDuplicates(["node", "key"]).withColumn("place", F.row_number().over(often))
+            .where("place > spare"))
+    return connected_components(rare.select(F.col("node").alias("a"), F.min("node").over(same).alias("b")))
+
+
+def _filter_of(nodes: DataFrame) -> np.ndarray:
+    """A bit for each hash range of nodes, set where ``nodes`` has one; its size does not depend on their number."""
+    place = F.shiftrightunsigned("node", 64 - FILTER_BITS)
+    words = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    bits = nodes.groupBy(F.shiftrightunsigned(place, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))).alias("bits"))
+    for word, value in bits.collect():
+        words[word] = value & (1 << 64) - 1
+    return np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
+
+
 def near_duplicates(docs: DataFrame, size: int = 3, least: float = 0.9, text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every document.
+    """(doc_id, n_shingles, component_id) of every row.
 
-    Documents link when the Jaccard similarity of their sets of ``size``-word shingles (A-Z read as
-    a-z) is at least ``least``; component_id is the smallest doc_id that links lead to. A document
-    without words links with nothing, not even with its like.
+    Rows link when the Jaccard similarity of their sets of ``size``-word shingles (A-Z read as a-z) is at
+    least ``least``; component_id is the smallest doc_id that links lead to. A row without words links with
+    nothing, not even with its like. Rows that repeat a doc_id are linked each by its own text, and so are rows
+    without one, whose component_id is null if no linked row has a doc_id.
     """
     docs = docs.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
-    spread = None if least >= PARTS_FROM else _spread(docs, size)
+    common = _common(docs, size)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,37 +198,37 @@ def near_duplicates(docs: DataFrame, size: int = 3, least: float = 0.9, text: st
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), pa.array(sizes), pa.array(keys)],
                                                  ["doc_id", "n_shingles", "node"])
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 text_of, gram = shingle_sets(data, offsets, size)
                 sizes, keys = _set_keys(text_of, gram, len(offsets) - 1)
-                _, kept = np.unique(keys, return_index=True)
                 once = np.zeros(len(keys), bool)
-                once[kept] = True
+                once[np.unique(keys, return_index=True)[1]] = True
                 inside = once[text_of]
-                if spread is None:
-                    owner, key = _parts(text_of[inside], gram[inside], sizes, least)
-                else:
-                    owner, key = rarest(text_of[inside], gram[inside], np.where(once, sizes, 0), spread, least)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(keys[owner])], ["key", "node"])
-
-    signs = (docs.select("text").mapInArrow(split, "key bigint, node bigint")
-             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key"))
-    shared = (signs.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-              .where(F.col("hub") != F.col("last")).select("key", "hub"))
-    near = signs.join(shared, "key").where(F.col("node") != F.col("hub")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    blocks = connected_components(near)
+                owner, key, spare = signs(text_of[inside], gram[inside], np.where(once, sizes, 0), common, least)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(keys[owner]), pa.array(spare[owner])],
+                                                 ["key", "node", "spare"])
+
+    blocks = _blocks(docs.select("text").mapInArrow(send, "key bigint, node bigint, spare bigint"))
+    wanted = _filter_of(blocks)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column(0)):
+                _, keys = _set_keys(*shingle_sets(data, offsets, size), len(offsets) - 1)
+                keys, at = np.unique(keys, return_index=True)
+                near = wanted[(keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[near]), batch.column(0).take(pa.array(first + at[near]))], ["node", "text"])
 
     described = docs.mapInArrow(describe, "doc_id bigint, n_shingles bigint, node bigint").checkpoint()
-    first = described.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     tiles = blocks.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    members = blocks.join(tiles, "root").join(first, "node").withColumn("own", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    placed = members.select("doc_id", "node", "root", "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-    placed = placed.select("doc_id", "node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    kinds = "a bigint, b bigint"
-    linked = (docs.join(placed, "doc_id").select("root", "i", "j", "node", "text").groupBy("root", "i", "j")
-              .applyInArrow(lambda table: _tile_edges(table, size, least), kinds).where("a != b"))
+    members = blocks.join(tiles, "root").withColumn("own", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    placed = members.select("node", "root", "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    placed = placed.select("node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    texts = docs.select("text").mapInArrow(pick, "node bigint, text string")
+    linked = (texts.join(placed, "node").select("root", "i", "j", "node", "text").groupBy("root", "i", "j")
+              .applyInArrow(lambda table: _tile_edges(table, size, least), "a bigint, b bigint").where("a != b"))
     groups = connected_components(linked)
     named = described.join(groups, "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))

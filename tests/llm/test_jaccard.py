@@ -64,3 +64,38 @@ def test_repeated_rows_and_empty_tables(documents):
     got = jaccard.near_duplicates(documents([(2, "a b c d"), (2, "a b c d"), (1, "a b c d")])).collect()
     assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (2, 1), (2, 1)]
     assert jaccard.near_duplicates(documents([])).count() == 0
+
+
+def test_no_link_of_small_sets_is_lost():
+    """Every way in which sets of up to 12 shingles can link leaves them a shared shingle."""
+    np, rnd = jaccard.np, jaccard.np.random.default_rng(5)
+    common = np.zeros(1 << jaccard.COUNTED_BITS, bool)
+    for least in (0.8, 0.9):
+        percent = round(100 * least)
+        for both in range(1, 13):
+            for a in range(4):
+                for b in range(4):
+                    if 100 * both < percent * (both + a + b):
+                        continue
+                    held = rnd.integers(1, 2**63, (200, both + a + b), dtype=np.uint64)
+                    frequency = rnd.integers(0, 3, held.shape)
+                    sets = [np.hstack([held[:, :both], held[:, both:both + a]]), np.hstack([held[:, :both], held[:, both + a:]])]
+                    sent = []
+                    for s in sets:
+                        n, size = s.shape
+                        owner, key, spare = jaccard.signs(np.repeat(np.arange(n), size), s.ravel(), np.full(n, size), common, least)
+                        sent.append([set(key[owner == k].tolist()) for k in range(n)])
+                    for k in range(200):
+                        order = dict(zip(held[k].tolist(), frequency[k].tolist()))
+                        shared = sent[0][k] & sent[1][k]
+                        # The frequent shingles come last in both sets, whatever else they share with third ones.
+                        left = [sorted(own[k], key=lambda g: (order[g], g))[:len(own[k]) - int(spare[0])] for own in sent]
+                        assert shared and set(left[0]) & set(left[1])
+
+
+def test_repeated_and_missing_keys_do_not_follow_row_order(documents):
+    rows = [(1, "a b c d"), (3, "a b c d"), (3, "x y z w"), (2, "x y z w"), (None, "x y z w"), (None, "only here now")]
+    want = [("1", 1), ("3", 1), ("3", 2), ("2", 2), ("None", 2), ("None", None)]
+    for order in (rows, rows[::-1]):
+        got = [(str(r.doc_id), r.component_id) for r in jaccard.near_duplicates(documents(order)).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)

@@ -51,7 +51,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _shared(docs: DataFrame, keys_of: Callable, bits: int, width: type, anchored: bool) -> DataFrame:
-    """(doc_id, keys): keys that a document shares with others.
+    """(doc_id, key) of every key that a document shares with others.
 
     With ``anchored``, keys that any two documents have, one of them as an anchor; else keys that a
     document with a smaller id has. ``keys_of`` gives (text number, key, is anchor) of a slice.
@@ -105,20 +105,19 @@ def _shared(docs: DataFrame, keys_of: Callable, bits: int, width: type, anchored
             found_docs.append(doc)
             found_keys.append(key)
         doc, key = np.concatenate(found_docs), np.concatenate(found_keys)
-        order = np.lexsort((key, doc))
-        doc, key = doc[order], key[order]
-        starts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, np.int64)
-        return pa.table({"doc_id": pa.array(doc[starts], pa.int64()),
-                         "keys": pa.array([k.tobytes() for k in np.split(key, starts[1:])] if len(doc) else [], pa.binary())})
+        order = np.argsort(doc, kind="stable")
+        return pa.table({"doc_id": pa.array(doc[order]), "key": pa.array(key[order].astype(width).view(signed))})
 
-    return docs.mapInArrow(send, PACKED).groupBy("part").applyInArrow(meet, "doc_id bigint, keys binary")
+    signed = np.int64 if width == np.uint64 else np.int32
+    kind = "bigint" if width == np.uint64 else "int"
+    return docs.mapInArrow(send, PACKED).groupBy("part").applyInArrow(meet, f"doc_id bigint, key {kind}")
 
 
 def _known(batch: pa.RecordBatch, column: int, first: int, count: int, width: type) -> tuple[np.ndarray, np.ndarray]:
     """(text number, key) of the keys listed for texts of a slice."""
-    lists = [b"".join(k or []) for k in batch.column(column).slice(first, count).to_pylist()]
-    keys = np.frombuffer(b"".join(lists), width)
-    return np.repeat(np.arange(count), [len(k) // np.dtype(width).itemsize for k in lists]), keys
+    lists = batch.column(column).slice(first, count)
+    keys = lists.flatten().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(count), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), keys.view(width)
 
 
 def _among(text: np.ndarray, key: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -191,7 +190,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, text: str = "text") -> Dat
                      pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     def beside(found: DataFrame) -> DataFrame:
-        return placed.join(found.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "doc_id", "left")
+        return placed.join(found.groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "doc_id", "left")
 
     hits = _shared(docs, stretches, bits, np.uint32, True)
     earlier = _shared(beside(hits), around_hits, bits, np.uint64, False)

@@ -67,25 +67,26 @@ def _set_keys(text: np.ndarray, gram: np.ndarray, count: int) -> tuple[np.ndarra
 
 def _common(docs: DataFrame, size: int) -> np.ndarray:
     """Which of ``2 ** COUNTED_BITS`` hash ranges hold a shingle of many documents."""
-    share = min(1.0, COMMON_SAMPLE / max(docs.count(), 1))
+    texts = docs.count()
+    share = min(1.0, COMMON_SAMPLE / max(texts, 1))
+    stretches, kind = 64, "stretch bigint, held binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, texts = np.zeros(1 << COUNTED_BITS, np.int64), 0
+        held = np.zeros(1 << COUNTED_BITS, np.int64)
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 held += np.bincount(_range_of(shingle_sets(data, offsets, size)[1]), minlength=len(held))
-                texts += len(offsets) - 1
-        often = np.flatnonzero(held > COMMON / 4 * texts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(held[often], texts))], ["place", "held"])
+        parts = np.split(np.minimum(held, 65535).astype("<u2"), stretches)
+        yield pa.RecordBatch.from_arrays([pa.array(range(stretches)), pa.array([p.tobytes() for p in parts])], ["stretch", "held"])
 
-    found = (docs.sample(share, 7).select("text").mapInArrow(count, "place bigint, held bigint")
-             .groupBy("place").agg(F.sum("held").alias("held")))
-    texts = found.where("place = -1").select("held").first()
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(held, "<u2").astype("<u4") for held in table.column("held").to_pylist())
+        return pa.table({"stretch": table.column("stretch").slice(0, 1), "held": pa.array([total.tobytes()])})
+
+    found = docs.sample(share, 7).select("text").mapInArrow(count, kind).groupBy("stretch").applyInArrow(add, kind).collect()
+    held = np.concatenate([np.frombuffer(r["held"], "<u4") for r in sorted(found)] or [np.zeros(1 << COUNTED_BITS)])
     # A range holds some shingles by chance, hence the constant.
-    limit = COMMON * (texts["held"] if texts else 0) + 50
-    out = np.zeros(1 << COUNTED_BITS, bool)
-    out[[r["place"] for r in found.where((F.col("place") >= 0) & (F.col("held") > limit)).select("place").collect()]] = True
-    return out
+    return held > COMMON * share * texts + 50
 
 
 def _range_of(gram: np.ndarray) -> np.ndarray:

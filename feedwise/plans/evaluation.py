@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedwise.operators import encoding, metrics
-from feedwise.operators.activity import STAT_COLUMNS, user_activity_stats
+from feedwise.operators.features import ActivityFeatures
+from feedwise.operators.model import ONE_HOT, TARGET_ENCODED, CategoryEncoder
 from feedwise.operators.recommend import baseline_post_scores
 from feedwise.operators.split import attach_split, time_split
 from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.plans.sampling import SPLIT_CTE, labelled_rows
 
-ONE_HOT_COLUMNS = ["gender", "exp_group", "os", "source"]
-
 
 def split_rows(t, test_size: float = 0.2, with_text: bool = True) -> DataFrame:
     """Labelled enriched rows with their train/test split."""
@@ -116,21 +115,17 @@ SELECT user_id, CAST(rk AS INT) AS rank, event_id, target, score FROM (
 """
 
 
-def activity_features(rows: DataFrame) -> DataFrame:
-    """Fit user statistics on train rows and give every row its user's values (0 when unseen)."""
-    train = rows.filter(F.col("split") == "train")
-    stats = user_activity_stats(train)
-    out = rows.join(stats, "user_id", "left")
-    return out.fillna(0.0, subset=STAT_COLUMNS)
+def with_activity_features(rows: DataFrame) -> DataFrame:
+    """The model's feature columns on both splits, statistics learned on train rows only."""
+    fitted = ActivityFeatures().fit(rows.filter(F.col("split") == "train"))
+    return fitted.transform(rows)
 
 
 def activity_feature_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's sorted feature columns on both splits, statistics fitted on train, nulls filled."""
-    rows = activity_features(split_rows(tables(spark, data_dir), with_text=False))
-    filled = rows.withColumn("length", F.coalesce(F.col("length"), F.lit(0)).cast("int"))
-    filled = filled.fillna(0, subset=["age", "exp_group", "gender"]).fillna("0", subset=["city", "os", "source", "topic"])
-    return filled.select("event_id", "split", "target", "age", "city", "exp_group", "gender", "length", "os", "source",
-                         "topic", "user_avg_actions_per_day", "user_like_ratio", "user_target_ratio")
+    rows = with_activity_features(split_rows(tables(spark, data_dir), with_text=False))
+    return rows.select("event_id", "split", "target", "age", "city", "exp_group", "gender", "length", "os", "source",
+                       "topic", "user_avg_actions_per_day", "user_like_ratio", "user_target_ratio")
 
 
 ACTIVITY_FEATURE_TRANSFORM_SQL = f"""
@@ -179,8 +174,8 @@ FROM sp LEFT JOIN city_enc c USING (city) LEFT JOIN topic_enc t USING (topic)
 def one_hot_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of the one-hot encoding: each row's value per column and whether training saw it."""
     rows = split_rows(tables(spark, data_dir))
-    vocab = encoding.fit_vocabulary(rows.filter(F.col("split") == "train"), ONE_HOT_COLUMNS)
-    cells = encoding.melt_categories(rows, ONE_HOT_COLUMNS, keep=["event_id"])
+    vocab = encoding.fit_vocabulary(rows.filter(F.col("split") == "train"), ONE_HOT)
+    cells = encoding.melt_categories(rows, ONE_HOT, keep=["event_id"])
     return encoding.mark_seen(cells, vocab).select("event_id", "column_name", "value", "seen")
 
 
@@ -200,22 +195,9 @@ FROM cells c
 def encode_train_test(spark: SparkSession, data_dir: str, k: float = 1.0, f: float = 1.0) -> DataFrame:
     """Fit activity statistics, target encodings and one-hot vocabularies on train; apply to both splits.
 
-    Output: event_id, split, target and the encoded feature columns in name order.
+    Output: event_id, split, target and the encoded features in name order; one-hot features are sparse vectors.
     """
-    rows = activity_features(split_rows(tables(spark, data_dir), with_text=False))
-    rows = rows.withColumn("length", F.coalesce(F.col("length"), F.lit(0)).cast("int"))
-    rows = rows.withColumn("age", F.coalesce("age", F.lit(0)))
-    train = rows.filter(F.col("split") == "train")
-    prior = encoding.label_prior(train)
-    for column in ("city", "topic"):
-        table = encoding.fit_target_encoding(train, column, prior, k=k, f=f)
-        rows = encoding.apply_target_encoding(rows, column, table, prior, f"{column}_te")
-    vocab = {}
-    for c in ONE_HOT_COLUMNS:
-        values = [r[0] for r in train.select(F.col(c).cast("string")).distinct().collect()]
-        vocab[c] = sorted(values, key=lambda v: (v is None, v or ""))
-    for column, values in vocab.items():
-        rows = encoding.one_hot_columns(rows, column, values)
-    one_hot = [f"{c}_{'null' if v is None else v}" for c, vs in vocab.items() for v in vs]
-    features = sorted(["age", "city_te", "length", "topic_te", *STAT_COLUMNS, *one_hot])
-    return rows.select("event_id", "split", "target", *features)
+    rows = with_activity_features(split_rows(tables(spark, data_dir), with_text=False))
+    encoded = CategoryEncoder.fit(rows.filter(F.col("split") == "train"), k, f).transform(rows)
+    features = set(encoded.columns) - {"event_id", "split", "target", *ONE_HOT, *TARGET_ENCODED}
+    return encoded.select("event_id", "split", "target", *sorted(features))

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from feedwise.functions.events import normalized_action
 from feedwise.operators.ordering import global_positions
 
 DEFAULT_K = 10
+LIKE_RULES = {"target": lambda: F.col("target") == 1, "action": lambda: normalized_action(F.col("action")) == "like"}
 
 
 def baseline_post_scores(posts: DataFrame, events: DataFrame) -> DataFrame:
@@ -27,9 +29,21 @@ def baseline_post_scores(posts: DataFrame, events: DataFrame) -> DataFrame:
                                 / (F.coalesce(F.col("_n"), F.lit(0)) + 10)).alias("score")))
 
 
-def likes_from_events(events: DataFrame) -> DataFrame:
-    """Distinct (user_id, post_id) pairs with target = 1; a null target never matches."""
-    return events.filter(F.col("target") == 1).select("user_id", "post_id").distinct()
+def likes_from_events(events: DataFrame, rule: str = "target") -> DataFrame:
+    """Distinct (user_id, post_id) pairs that count as liked.
+
+    By the rule ``target`` a view with target = 1 counts, and a null target never does; by the rule
+    ``action`` a like action counts.
+    """
+    if rule not in LIKE_RULES:
+        raise ValueError(f"unknown like rule {rule!r}; expected one of {sorted(LIKE_RULES)}")
+    return events.filter(LIKE_RULES[rule]()).select("user_id", "post_id").distinct()
+
+
+def compare_like_rules(events: DataFrame) -> DataFrame:
+    """(user_id, post_id, by_target, by_action) of every pair that is liked by at least one rule."""
+    marks = [F.coalesce(F.bool_or(LIKE_RULES[rule]()), F.lit(False)).alias(f"by_{rule}") for rule in ("target", "action")]
+    return events.groupBy("user_id", "post_id").agg(*marks).where("by_target OR by_action")
 
 
 def rank_posts(scores: DataFrame) -> tuple[DataFrame, int]:

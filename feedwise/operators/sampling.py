@@ -1,12 +1,12 @@
 """Repeatable samples of the log: stratified, Bernoulli and exact.
 
 Every event gets a seeded key (see ``functions.hashing``), so a draw depends
-on the seed and the event ids only. Ranking inside a stratum is split into
-order-preserving sub-buckets of the key: a stratum of n rows is cut into
-ceil(n / bucket_rows) key ranges, bucket sizes are totalled, and a
-row_number runs inside each (stratum, bucket). A user with a third of the
-log is therefore ranked by many tasks, none holding more than about
-``bucket_rows`` rows.
+on the seed and the event ids only. Keys are cut into equal ranges, and a
+histogram tells how many rows of each stratum lie in each range. So a row's
+place follows from its range's first place and its order within the range, and
+rows are dealt by stratum and range: a user with a third of the log is ranked
+by many tasks. A sample takes ranges below a stratum's cut whole and ranks
+only the range that holds the cut.
 
 Quotas use exact integer arithmetic: ceil(n * count / N) is computed in
 38-digit decimals, never as a float product.
@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from feedwise.functions.hashing import HASH_SPACE, seeded_key
 
-BUCKET_ROWS = 1 << 20
+RANGE_ROWS = 1 << 20
+# The histogram has at most this many rows for each stratum.
+MOST_RANGES = 4096
 METHODS = ("stratified", "random", "exact")
 
 
@@ -58,59 +60,59 @@ def stratum_quotas(events: DataFrame, count: int, total: int,
     return stratum_sizes(events, strata).withColumn("quota", ceil_quota(F.col("n"), count, total))
 
 
-def rank_in_groups(rows: DataFrame, groups: Sequence[str], sizes: DataFrame | dict, key: str = "_key",
-                   tiebreak: str = "event_id", limit: str | None = None,
-                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``rn``, each row's 1-based place by (key, tiebreak) within its group.
+def key_ranges(total: int) -> int:
+    """How many ranges of keys to count, so that a range of the largest stratum stays near ``RANGE_ROWS`` rows."""
+    return max(1, min(MOST_RANGES, -(-int(total) // RANGE_ROWS)))
 
-    ``sizes`` holds one row per group with its size ``n`` (and the column named by
-    ``limit`` when only rows with rn <= limit are wanted); with no groups it is a
-    dict of those values. The key must be a uniform integer in [0, 2^60).
+
+def range_histogram(keyed: DataFrame, groups: Sequence[str], ranges: int) -> tuple[DataFrame, DataFrame]:
+    """``keyed`` with _range, and per group and range: rows, rows in earlier ranges (before) and in the whole group (n).
+
+    ``keyed`` has _key, a uniform integer in [0, 2^60).
     """
-    groups = list(groups)
-    if groups:
-        sized = rows.join(sizes, groups)
-    else:
-        sized = rows.select("*", *[F.lit(int(v)).alias(c) for c, v in sizes.items()])
-    n_buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / bucket_rows))
-    bucket = F.least(F.floor(F.col(key) / float(HASH_SPACE) * n_buckets), n_buckets - 1).cast("bigint")
-    bucketed = sized.withColumn("_bucket", bucket)
-    keep = [limit] if limit else []
-    totals = bucketed.groupBy(*groups, "_bucket", *keep).agg(F.count("*").alias("_in_bucket"))
-    before = (Window.partitionBy(*groups).orderBy("_bucket") if groups else Window.orderBy("_bucket"))
-    offsets = totals.withColumn(
-        "_offset", F.coalesce(F.sum("_in_bucket").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    if limit:
-        offsets = offsets.filter(F.col("_offset") < F.col(limit))
-    placed = bucketed.join(offsets.select(*groups, "_bucket", "_offset"), [*groups, "_bucket"])
-    inside = Window.partitionBy(*groups, "_bucket").orderBy(key, tiebreak)
-    ranked = placed.withColumn("rn", F.col("_offset") + F.row_number().over(inside))
-    if limit:
-        ranked = ranked.filter(F.col("rn") <= F.col(limit))
-    return ranked.drop("_bucket", "_offset", "_in_bucket", "n", *keep)
-
-
-def stratum_row_numbers(events: DataFrame, seed: int,
-                        strata: Sequence[str] = ("user_id", "target")) -> DataFrame:
-    """Every event of a non-null stratum with ``rn``, its place in a seeded random order."""
-    keyed = events
+    width = -(-HASH_SPACE // ranges)
+    ranged = keyed.withColumn("_range", _integral_divide(F.col("_key"), F.lit(width)))
+    counts = ranged.groupBy(*groups, "_range").agg(F.count("*").alias("rows"))
+    group = Window.partitionBy(*groups)
+    upto = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged, counts.select("*", (F.sum("rows").over(upto) - F.col("rows")).alias("before"), F.sum("rows").over(group).alias("n"))
+
+
+def _with_keys(events: DataFrame, seed: int, strata: Sequence[str]) -> DataFrame:
+    """Events of strata whose keys are all non-null, with their seeded key."""
     for c in strata:
-        keyed = keyed.filter(F.col(c).isNotNull())
-    keyed = keyed.withColumn("_key", seeded_key(seed, F.col("event_id")))
-    return rank_in_groups(keyed, strata, stratum_sizes(events, strata)).drop("_key")
+        events = events.filter(F.col(c).isNotNull())
+    return events.withColumn("_key", seeded_key(seed, F.col("event_id")))
+
+
+def _within_range(groups: Sequence[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*groups, "_range").orderBy("_key", "event_id"))
+
+
+def stratum_row_numbers(events: DataFrame, seed: int, strata: Sequence[str] = ("user_id", "target")) -> DataFrame:
+    """Every event of a non-null stratum with ``rn``, its place in a seeded random order."""
+    ranges = key_ranges(events.count())
+    ranged, histogram = range_histogram(_with_keys(events, seed, strata), strata, ranges)
+    placed = ranged.join(histogram.select(*strata, "_range", "before"), [*strata, "_range"])
+    return placed.withColumn("rn", F.col("before") + _within_range(strata)).select(*events.columns, "rn")
+
+
+def _first_rows(keyed: DataFrame, groups: Sequence[str], count: int, total: int) -> DataFrame:
+    """The min(n, ceil(n * count / total)) rows with the smallest keys of each group of n rows."""
+    columns = [c for c in keyed.columns if c != "_key"]
+    ranged, histogram = range_histogram(keyed, groups, key_ranges(total))
+    wanted = histogram.withColumn("open", ceil_quota(F.col("n"), count, total) - F.col("before")).where("open > 0")
+    by = [*groups, "_range"]
+    whole = ranged.join(wanted.where("rows <= open").select(*by), by, "left_semi")
+    cut = ranged.join(wanted.where("rows > open").select(*by, "open"), by).withColumn("_place", _within_range(groups))
+    return whole.select(columns).unionByName(cut.where("_place <= open").select(columns))
 
 
 def stratified_sample(events: DataFrame, count: int, seed: int, total: int,
                       strata: Sequence[str] = ("user_id", "target")) -> DataFrame:
     """Exactly min(n, ceil(n * count / total)) seeded-random events from each stratum."""
-    keyed = events
-    for c in strata:
-        keyed = keyed.filter(F.col(c).isNotNull())
-    if count >= total:
-        return keyed
-    keyed = keyed.withColumn("_key", seeded_key(seed, F.col("event_id")))
-    quotas = stratum_quotas(events, count, total, strata)
-    return rank_in_groups(keyed, strata, quotas, limit="quota").drop("_key", "rn")
+    keyed = _with_keys(events, seed, strata)
+    return keyed.drop("_key") if count >= total else _first_rows(keyed, strata, count, total)
 
 
 def bernoulli_sample(events: DataFrame, count: int, seed: int, total: int) -> DataFrame:
@@ -125,8 +127,7 @@ def exact_sample(events: DataFrame, count: int, seed: int, total: int) -> DataFr
     """Exactly min(count, total) events, every subset of that size equally likely."""
     if count >= total:
         return events
-    keyed = events.withColumn("_key", seeded_key(seed, F.col("event_id")))
-    return rank_in_groups(keyed, [], {"n": total, "quota": count}, limit="quota").drop("_key", "rn")
+    return _first_rows(_with_keys(events, seed, []).withColumn("_all", F.lit(0)), ["_all"], count, total).drop("_all")
 
 
 def draw(events: DataFrame, method: str, count: int, seed: int, total: int) -> DataFrame:

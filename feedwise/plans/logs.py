@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from feedwise.operators import events as ev_ops
 from feedwise.operators.ordering import adjacent_pairs, global_positions
-from feedwise.operators.recommend import likes_from_events
+from feedwise.operators.recommend import compare_like_rules, likes_from_events
 from feedwise.operators.events import distinct_events
 from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.session import new_run_folder
@@ -64,15 +64,28 @@ def positive_views(spark: SparkSession, data_dir: str) -> DataFrame:
 POSITIVE_VIEWS_SQL = f"WITH {EVENTS_CTE} SELECT * FROM ev WHERE target = 1"
 
 
-def likes_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (user_id, post_id) pairs with target = 1, stored as a table."""
-    likes = likes_from_events(tables(spark, data_dir).feed)
+def likes_table(spark: SparkSession, data_dir: str, rule: str = "target") -> DataFrame:
+    """Distinct liked (user_id, post_id) pairs, stored as a table: those with target = 1, or by the rule "action"."""
+    likes = likes_from_events(tables(spark, data_dir).feed, rule)
     return save_table(likes, new_run_folder(spark, "likes_table") + "/likes")
 
 
 LIKES_TABLE_SQL = "SELECT DISTINCT user_id, post_id FROM feed_data WHERE target = 1"
 
 
+def like_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs liked by target or by a like action, and by which of the two rules."""
+    return compare_like_rules(tables(spark, data_dir).feed)
+
+
+LIKE_RULE_COMPARISON_SQL = r"""
+WITH p AS (SELECT user_id, post_id, COALESCE(bool_or(target = 1), false) AS by_target,
+                  COALESCE(bool_or(lower(regexp_replace(action, '^\s+|\s+$', '', 'g')) = 'like'), false) AS by_action
+           FROM feed_data GROUP BY user_id, post_id)
+SELECT * FROM p WHERE by_target OR by_action
+"""
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events with target 1, with target 0 and unlabelled, as checked before fitting."""
     ev = events(tables(spark, data_dir), "target")
@@ -174,3 +187,22 @@ def cold_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLD_USERS_SQL = "SELECT * FROM user_data WHERE user_id NOT IN (SELECT user_id FROM feed_data)"
+
+
+def request_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: distinct requests, those from users without any activity, and their share."""
+    t = tables(spark, data_dir)
+    cold = cold_users(spark, data_dir).select("user_id", F.lit(True).alias("cold"))
+    requests = t.requests.select("request_id", "user_id", "request_time").distinct().join(cold, "user_id", "left")
+    time = F.col("request_time")
+    hour = F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+    return (requests.groupBy(hour.alias("hour")).agg(F.count("*").alias("requests"), F.count("cold").alias("cold_requests"))
+            .withColumn("cold_share", F.col("cold_requests") / F.col("requests")))
+
+
+REQUEST_LATENCY_PROFILE_SQL = f"""
+WITH cold AS ({COLD_USERS_SQL}), r AS (SELECT DISTINCT request_id, user_id, request_time FROM rec_requests),
+h AS (SELECT date_trunc('hour', r.request_time) AS hour, count(*) AS requests, count(cold.user_id) AS cold_requests
+      FROM r LEFT JOIN cold USING (user_id) GROUP BY 1)
+SELECT *, CAST(cold_requests AS DOUBLE) / requests AS cold_share FROM h
+"""

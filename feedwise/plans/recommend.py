@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from feedwise.operators.collaborative import liked_counts, recommend_by_taste
+from feedwise.operators.nearest import best_matches, unit_vectors
+from feedwise.operators.posts import distinct_vectors
 from feedwise.operators.recommend import (baseline_post_scores, likes_from_events, recommend_for_requests,
                                           top_unliked)
 from feedwise.plans.common import EVENTS_CTE, events, tables
+from feedwise.schemas import VECTOR_SIZE
 from feedwise.session import new_run_folder
 from feedwise.sources.store import save_table
 
@@ -121,3 +125,33 @@ SELECT topic, count(*) AS posts, count(n) AS recommended_posts, CAST(count(n) AS
 UNION ALL
 SELECT '*', count(*), count(n), CAST(count(n) AS DOUBLE) / count(*), CAST(COALESCE(sum(n), 0) AS BIGINT) FROM cat
 """
+
+
+def collaborative_recommendations(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """For every profile user with a like, the ten posts that people of similar taste like best, stored."""
+    t = tables(spark, data_dir)
+    likes = liked_counts(events(t, "user_id", "post_id", "target")).join(t.posts.select("post_id"), "post_id", "left_semi")
+    best = recommend_by_taste(likes, t.users, k, seed)
+    table = (best.join(t.posts.select("post_id", "text", "topic"), "post_id")
+             .select("user_id", "rank", F.col("post_id").alias("id"), "text", "topic", "score"))
+    return save_table(table, new_run_folder(spark, "collaborative_recommendations") + "/recommendations")
+
+
+def similar_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every post with a usable vector, the ten other posts whose vectors point most nearly the same way."""
+    t = tables(spark, data_dir)
+    vectors = distinct_vectors(t.vectors.join(t.posts.select("post_id"), "post_id", "left_semi"))
+    posts = unit_vectors(vectors, VECTOR_SIZE)
+    return best_matches(posts.withColumn("skip", F.array("id")), posts, k).select(
+        F.col("id").alias("post_id"), "rank", F.col("match_id").alias("similar_post_id"), F.col("score").alias("similarity"))
+
+
+SIMILAR_POSTS_SQL = """
+WITH v AS (SELECT DISTINCT post_id, CAST(embedding AS DOUBLE[]) AS e FROM post_vectors JOIN post_text USING (post_id)
+           WHERE len(embedding) = 32 AND len(list_filter(embedding, lambda x: isfinite(x))) = 32
+             AND len(list_filter(embedding, lambda x: x <> 0)) > 0),
+s AS (SELECT a.post_id, b.post_id AS similar_post_id, round(list_cosine_similarity(a.e, b.e), 12) AS similarity
+      FROM v a JOIN v b ON a.post_id <> b.post_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY similarity DESC, similar_post_id) AS rank FROM s)
+SELECT post_id, CAST(rank AS INT) AS rank, similar_post_id, similarity FROM r WHERE rank <= 10
+"""

@@ -43,3 +43,5 @@ EMBEDDING_COLUMNS = [f"bert_embedding_{i}" for i in range(10)]
 
 __all__ = ["USER_DATA", "POST_TEXT", "POST_VECTORS", "FEED_DATA", "REC_REQUESTS", "CLEAN_FEED",
            "REJECTED_FEED", "SOURCE_TABLES", "EMBEDDING_COLUMNS", "BooleanType", "DoubleType"]
+# Elements of a post vector.
+VECTOR_SIZE = 32

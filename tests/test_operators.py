@@ -167,14 +167,14 @@ def test_hand_log_sampling_and_split(spark, hand_log):
     assert labelled.count() == 7
 
 
-def test_stratum_order_is_layout_independent(spark, hand_log):
+def test_stratum_order_is_layout_independent(spark, hand_log, monkeypatch):
     ev = distinct_events(hand_log.unionByName(hand_log))
     a = sampling.stratum_row_numbers(ev, seed=3).select("event_id", "rn")
     b = sampling.stratum_row_numbers(ev.repartition(7), seed=3).select("event_id", "rn")
     assert sorted(a.collect()) == sorted(b.collect())
-    small = sampling.rank_in_groups(ev.filter("target is not null").withColumn("_key", F.col("event_id") * 1000),
-                                    ["user_id", "target"],
-                                    sampling.stratum_sizes(ev), bucket_rows=1)
+    monkeypatch.setattr(sampling, "RANGE_ROWS", 1)
+    small = sampling.stratum_row_numbers(ev, seed=3)
+    assert sorted(small.select("event_id", "rn").collect()) == sorted(a.collect())
     for (u, t), rns in _group(small.collect()).items():
         assert sorted(rns) == list(range(1, len(rns) + 1))
 

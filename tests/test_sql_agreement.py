@@ -12,6 +12,9 @@ CASES = {
     "feed_rejects": (logs.feed_rejects, logs.FEED_REJECTS_SQL),
     "positive_views": (logs.positive_views, logs.POSITIVE_VIEWS_SQL),
     "likes_table": (logs.likes_table, logs.LIKES_TABLE_SQL),
+    "like_rule_comparison": (logs.like_rule_comparison, logs.LIKE_RULE_COMPARISON_SQL),
+    "request_latency_profile": (logs.request_latency_profile, logs.REQUEST_LATENCY_PROFILE_SQL),
+    "similar_posts": (recommend.similar_posts, recommend.SIMILAR_POSTS_SQL),
     "class_balance": (logs.class_balance, logs.CLASS_BALANCE_SQL),
     "class_weights": (logs.class_weights, logs.CLASS_WEIGHTS_SQL),
     "feed_time_order": (logs.feed_time_order, logs.FEED_TIME_ORDER_SQL),

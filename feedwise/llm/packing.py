@@ -5,7 +5,8 @@ most ``max_tokens``. Shortest-pack-first packing then works on the histogram of
 piece lengths alone, which has at most ``max_tokens`` entries however large the
 corpus: lengths are placed longest first, each into the shortest pack with room,
 as counts of packing patterns. Pieces find their sequence by their rank among
-the pieces of the same length.
+the pieces of the same length: tasks number theirs while tokenizing, and the
+pieces of earlier tasks count before them, so tokens stay where they were made.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from feedwise.llm.vocabulary import Vocabulary
 from feedwise.session import checkpoint_dir
 
 CACHED_UNITS = 400_000
-RANK_GROUP_ROWS = 1 << 20
 
 
 class UnitEncoder:
@@ -120,9 +121,9 @@ class UnitEncoder:
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, end_id: int = 0,
                  key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The token pieces of every document: key, start, length, ids_crc32, doc_tokens and ids.
+    """The token pieces of every document: key, start, length, ids_crc32, doc_tokens, task, nth and ids.
 
-    ids holds the tokens as little-endian integers of two bytes, or of four if the vocabulary needs them.
+    ``nth`` numbers the pieces of one length that a task made, from 0. ids holds the tokens as little-endian integers of two bytes, or of four if the vocabulary needs them.
 
     A null or empty text has the end id only. Rows that repeat a key are tokenized each on its own.
     """
@@ -131,13 +132,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, e
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = UnitEncoder(spec, end_id)
+        task, seen = TaskContext.get().partitionId(), [0] * (max_tokens + 1)
         kind = np.dtype("<u2" if max(len(encoder.bytes_of), end_id) < 1 << 16 else "<u4")
         for batch in batches:
             names = batch.column(0)
             column = batch.column(1).fill_null("")
             for first, last in _runs(column):
                 ids, counts = encoder.encode(column.slice(first, last - first).to_pylist())
-                rows, starts, lengths, sums, totals = [], [], [], [], []
+                rows, starts, lengths, sums, totals, places = [], [], [], [], [], []
                 at = 0
                 for row, n in enumerate(counts.tolist(), first):
                     for start in range(0, n, max_tokens):
@@ -147,16 +149,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, e
                         lengths.append(len(part))
                         sums.append(zlib.crc32(part.astype("<u4").tobytes()))
                         totals.append(n)
+                        places.append(seen[len(part)])
+                        seen[len(part)] += 1
                     at += n
                 columns = [names.take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64())
-                                                                     for x in (starts, lengths, sums, totals))]
+                                                                     for x in (starts, lengths, sums, totals, [task] * len(rows), places))]
                 bounds = np.concatenate([[0], np.cumsum(lengths)]) * kind.itemsize
                 columns.append(pa.Array.from_buffers(pa.binary(), len(rows), [
                     None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids.astype(kind))]))
-                yield pa.RecordBatch.from_arrays(columns, [key, "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, [key, "start", "length", "ids_crc32", "doc_tokens", "task", "nth", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
+    schema = f"`{key}` {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, task bigint, nth bigint, ids binary"
     return docs.select(key, text).mapInArrow(run, schema)
 
 
@@ -223,22 +227,16 @@ def _slots(patterns: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]
     return dict(zip(("length", "rank", "sequence", "offset"), table.T))
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int, order: list[str]) -> DataFrame:
-    """``pieces`` with sequence_id and offset, and ids as lists; ``length`` is the number of tokens, at most ``max_tokens``.
-
-    The pieces are read several times and should be stored. Ranks are counted within groups of
-    about a million rows, so a length that most pieces share is ranked by many tasks.
-    """
-    groups = pieces.count() // RANK_GROUP_ROWS + 1
-    pieces = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
-    counts = pieces.groupBy("length", "_group").agg(F.count("*").alias("n"))
+def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
+    """Stored ``pieces`` with sequence_id and offset, and ids as lists; ``length`` is the number of tokens."""
+    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n")).checkpoint()
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = _slots(packing_patterns(histogram, max_tokens))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    first = counts.select("length", "_group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy("length", "_group").orderBy(*order)
-    ranked = (pieces.withColumn("_rank", F.row_number().over(within) - 1).join(first, ["length", "_group"])
-              .withColumn("_rank", F.col("_rank") + F.col("_first")).drop("_group", "_first"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row for each task and length.
+    first = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first"))
+    ranked = (pieces.join(F.broadcast(first), ["length", "task"])
+              .withColumn("_rank", F.col("nth") + F.col("_first")).drop("task", "nth", "_first"))
     fields = [f for f in ranked.schema if f.name != "_rank"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,5 +264,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024,
     """
     checkpoint_dir(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer_path, max_tokens, end_id, key, text).checkpoint()
-    packed = pack_pieces(pieces, max_tokens, [key, "start", "ids_crc32"])
+    packed = pack_pieces(pieces, max_tokens)
     return packed.select(key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")

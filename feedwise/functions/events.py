@@ -15,3 +15,9 @@ def event_day(ts: Column) -> Column:
 
 def is_labelled(target: Column) -> Column:
     return target.isNotNull()
+
+
+def clock_seconds(at: Column) -> Column:
+    """Seconds of a time without zone, exact to the microsecond; no session setting enters."""
+    days = F.unix_date(F.to_date(at)).cast("decimal(12,0)")
+    return days * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.extract(F.lit("SECOND"), at)

@@ -10,13 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from feedwise.functions.events import event_day, normalized_action
-
-
-def _clock_seconds(at):
-    """Seconds of a time without zone, exact to the microsecond; no session setting enters."""
-    days = F.unix_date(F.to_date(at)).cast("decimal(12,0)")
-    return days * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.extract(F.lit("SECOND"), at)
+from feedwise.functions.events import clock_seconds, event_day, normalized_action
 
 
 def _act() -> Column:
@@ -121,7 +115,7 @@ def view_to_like_delay(events: DataFrame) -> DataFrame:
                           .alias("_before"))
     joined = likes.join(carried, ["user_id", "post_id", "day"], "left")
     view = F.coalesce(F.col("_same_day"), F.col("_before"))
-    delay = _clock_seconds(F.col("timestamp")) - _clock_seconds(view["ts"])
+    delay = clock_seconds(F.col("timestamp")) - clock_seconds(view["ts"])
     return joined.select("event_id", "user_id", "post_id", delay.cast("double").alias("delay_seconds"),
                          F.when(view["t"] == 1, True).when(view["t"] == 0, False).alias("instant"))
 

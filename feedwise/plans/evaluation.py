@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedwise.operators import encoding, metrics
+from feedwise.operators.activity import STAT_COLUMNS
+from feedwise.operators.drift import feature_drift
 from feedwise.operators.features import ActivityFeatures
 from feedwise.operators.model import ONE_HOT, TARGET_ENCODED, CategoryEncoder
 from feedwise.operators.recommend import baseline_post_scores
@@ -144,6 +146,26 @@ FROM sp LEFT JOIN st USING (user_id)
 """
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has moved between the train rows and the newest rows, to tell when to retrain."""
+    rows = with_activity_features(split_rows(tables(spark, data_dir), with_text=False))
+    return feature_drift(rows, ["age", "length", *STAT_COLUMNS], [*ONE_HOT, *TARGET_ENCODED])
+
+
+_DRIFT_NUMBERS = " UNION ALL ".join(f"SELECT split, '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM ft" for c in ["age", "length", *STAT_COLUMNS])
+_DRIFT_CATEGORIES = " UNION ALL ".join(f"SELECT split, '{c}' AS feature, CAST({c} AS VARCHAR) AS x FROM ft" for c in [*ONE_HOT, *TARGET_ENCODED])
+_SHARES = """SELECT feature, x, CAST(count(*) FILTER (WHERE split = 'train') AS DOUBLE) / (SELECT count(*) FROM ft WHERE split = 'train')
+       - CAST(count(*) FILTER (WHERE split = 'test') AS DOUBLE) / (SELECT count(*) FROM ft WHERE split = 'test') AS gap"""
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH ft AS MATERIALIZED ({ACTIVITY_FEATURE_TRANSFORM_SQL}),
+nu AS ({_SHARES} FROM ({_DRIFT_NUMBERS}) GROUP BY feature, x),
+ca AS ({_SHARES} FROM ({_DRIFT_CATEGORIES}) GROUP BY feature, x)
+SELECT feature, max(abs(total)) AS drift FROM (SELECT feature, sum(gap) OVER (PARTITION BY feature ORDER BY x) AS total FROM nu) GROUP BY feature
+UNION ALL SELECT feature, sum(abs(gap)) / 2 FROM ca GROUP BY feature
+"""
+
+
 def target_encode_city_topic(spark: SparkSession, data_dir: str, k: float = 1.0, f: float = 1.0) -> DataFrame:
     """city_te and topic_te: smoothed label means learned on train rows, for both splits."""
     rows = split_rows(tables(spark, data_dir)).select("event_id", "split", "target", "city", "topic")

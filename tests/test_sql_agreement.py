@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedwise.plans import engagement, evaluation, features, incremental, io, logs, profiling, recommend, sampling, streams
+from feedwise.plans import engagement, evaluation, features, incremental, io, logs, profiling, recommend, sampling, streams, text
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = {
@@ -51,6 +51,9 @@ CASES = {
     "view_to_like_delay": (engagement.view_to_like_delay, engagement.VIEW_TO_LIKE_DELAY_SQL),
     "post_daily_trend": (engagement.post_daily_trend, engagement.POST_DAILY_TREND_SQL),
     "user_retention_cohorts": (engagement.user_retention_cohorts, engagement.USER_RETENTION_COHORTS_SQL),
+    "user_sessions": (engagement.user_sessions, engagement.USER_SESSIONS_SQL),
+    "feature_drift_report": (evaluation.feature_drift_report, evaluation.FEATURE_DRIFT_REPORT_SQL),
+    "lead_word_features": (text.lead_word_features, text.LEAD_WORD_FEATURES_SQL),
     "stratum_quotas": (sampling.stratum_quotas, sampling.STRATUM_QUOTAS_SQL),
     "stratum_quotas_small": (lambda s, d: sampling.stratum_quotas(s, d, count=5000), sampling.stratum_quotas_sql(5000)),
     "stratum_row_number": (sampling.stratum_row_number, sampling.STRATUM_ROW_NUMBER_SQL),

@@ -73,6 +73,43 @@ def top_unliked(demand: DataFrame, scores: DataFrame, likes: DataFrame) -> DataF
             .select("user_id", F.col("rank").cast("int"), "post_id", "score"))
 
 
+def unliked_pairs(users: DataFrame, posts: DataFrame, likes: DataFrame) -> DataFrame:
+    """(user_id, post_id) of every post of the catalogue that each of ``users`` has not liked.
+
+    A user's likes travel as places in the catalogue, so the pairs are made inside the tasks and never shuffled.
+    """
+    ranked, n_posts = global_positions(posts.select("post_id"), ["post_id"], position="place")
+    if not n_posts:
+        return users.select("user_id", F.lit(None).cast("bigint").alias("post_id")).limit(0)
+    liked = (likes.join(users.select("user_id"), "user_id", "left_semi").join(ranked, "post_id")
+             .groupBy("user_id").agg(F.collect_set("place").alias("liked")))
+    every = F.sequence(F.lit(1).cast("bigint"), F.lit(n_posts).cast("bigint"))
+    unliked = F.array_except(every, F.coalesce("liked", F.array().cast("array<bigint>")))
+    return (users.select("user_id").join(liked, "user_id", "left").select("user_id", F.explode(unliked).alias("place"))
+            .join(ranked, "place").select("user_id", "post_id"))
+
+
+def best_scored(scored: DataFrame, k: int) -> DataFrame:
+    """(user_id, rank, post_id, score): each user's ``k`` best rows by score, ties by post_id.
+
+    The limit also holds within each task, so at most ``k`` rows of a user leave it.
+    """
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("post_id").asc())
+    return (scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("user_id", F.col("rank").cast("int"), "post_id", "score"))
+
+
+def later_hits(lists: dict[str, DataFrame], later: DataFrame) -> DataFrame:
+    """(user_id, later_likes, <name>_hits ...): how many of a user's ``later`` likes each list holds.
+
+    ``later`` has distinct pairs of user_id and post_id, and so has each list.
+    """
+    marked = later.select("user_id", "post_id")
+    for name, pairs in lists.items():
+        marked = marked.join(pairs.select("user_id", "post_id", F.lit(1).alias(name)), ["user_id", "post_id"], "left")
+    return marked.groupBy("user_id").agg(F.count("*").alias("later_likes"), *[F.count(n).alias(f"{n}_hits") for n in lists])
+
+
 def request_demand(requests: DataFrame, users: DataFrame, default_k: int = DEFAULT_K) -> DataFrame:
     """Distinct requests of known users with k = max_posts (default when null) and k > 0."""
     return (requests.dropDuplicates(["request_id"])

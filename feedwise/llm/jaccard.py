@@ -28,9 +28,8 @@ COUNTED_BITS = 21
 SPARSE = 12
 # The share of its shingles that a set sends beyond those it needs, to tell rare shingles from frequent ones.
 EXTRA = 0.2
-# Shingles in more than this share of the documents are sent last. They are told from a sample, which
-# changes the work and never the result.
-COMMON, COMMON_SAMPLE = 0.01, 20_000
+# Shingles in more than this share of the documents are sent last.
+COMMON = 0.01
 FILTER_BITS = 23
 
 
@@ -67,8 +66,6 @@ def _set_keys(text: np.ndarray, gram: np.ndarray, count: int) -> tuple[np.ndarra
 
 def _common(docs: DataFrame, size: int) -> np.ndarray:
     """Which of ``2 ** COUNTED_BITS`` hash ranges hold a shingle of many documents."""
-    texts = docs.count()
-    share = min(1.0, COMMON_SAMPLE / max(texts, 1))
     stretches, kind = 64, "stretch bigint, held binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,17 +73,17 @@ def _common(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 held += np.bincount(_range_of(shingle_sets(data, offsets, size)[1]), minlength=len(held))
-        parts = np.split(np.minimum(held, 65535).astype("<u2"), stretches)
+        parts = np.split(held, stretches)
         yield pa.RecordBatch.from_arrays([pa.array(range(stretches)), pa.array([p.tobytes() for p in parts])], ["stretch", "held"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(held, "<u2").astype("<u4") for held in table.column("held").to_pylist())
+        total = sum(np.frombuffer(held, np.int64) for held in table.column("held").to_pylist())
         return pa.table({"stretch": table.column("stretch").slice(0, 1), "held": pa.array([total.tobytes()])})
 
-    found = docs.sample(share, 7).select("text").mapInArrow(count, kind).groupBy("stretch").applyInArrow(add, kind).collect()
-    held = np.concatenate([np.frombuffer(r["held"], "<u4") for r in sorted(found)] or [np.zeros(1 << COUNTED_BITS)])
+    found = docs.select("text").mapInArrow(count, kind).groupBy("stretch").applyInArrow(add, kind).collect()
+    held = np.concatenate([np.frombuffer(r["held"], np.int64) for r in sorted(found)] or [np.zeros(1 << COUNTED_BITS)])
     # A range holds some shingles by chance, hence the constant.
-    return held > COMMON * share * texts + 50
+    return held > COMMON * docs.count() + 50
 
 
 def _range_of(gram: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from feedwise.llm import jaccard
 
 
@@ -99,3 +101,11 @@ def test_repeated_and_missing_keys_do_not_follow_row_order(documents):
     for order in (rows, rows[::-1]):
         got = [(str(r.doc_id), r.component_id) for r in jaccard.near_duplicates(documents(order)).collect()]
         assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    texts = ["often said here"] * 331 + ["less often said"] * 330 + [f"only {k} once" for k in range(27339)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    common = jaccard._common(docs, 3)
+    data = [jaccard.shingle_sets(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]), 3)[1] for t in (texts[0], texts[331])]
+    assert [bool(common[jaccard._range_of(gram)][0]) for gram in data] == [True, False]

@@ -17,6 +17,7 @@ from feedwise.functions.events import normalized_action
 from feedwise.operators.ordering import global_positions
 
 DEFAULT_K = 10
+PAIRS_PER_TASK = 1 << 22
 LIKE_RULES = {"target": lambda: F.col("target") == 1, "action": lambda: normalized_action(F.col("action")) == "like"}
 
 
@@ -74,19 +75,21 @@ def top_unliked(demand: DataFrame, scores: DataFrame, likes: DataFrame) -> DataF
 
 
 def unliked_pairs(users: DataFrame, posts: DataFrame, likes: DataFrame) -> DataFrame:
-    """(user_id, post_id) of every post of the catalogue that each of ``users`` has not liked.
+    """Each row of ``users`` with the post_id of every post of the catalogue that its user has not liked.
 
     A user's likes travel as places in the catalogue, so the pairs are made inside the tasks and never shuffled.
     """
     ranked, n_posts = global_positions(posts.select("post_id"), ["post_id"], position="place")
     if not n_posts:
-        return users.select("user_id", F.lit(None).cast("bigint").alias("post_id")).limit(0)
+        return users.withColumn("post_id", F.lit(None).cast("bigint")).limit(0)
     liked = (likes.join(users.select("user_id"), "user_id", "left_semi").join(ranked, "post_id")
              .groupBy("user_id").agg(F.collect_set("place").alias("liked")))
     every = F.sequence(F.lit(1).cast("bigint"), F.lit(n_posts).cast("bigint"))
     unliked = F.array_except(every, F.coalesce("liked", F.array().cast("array<bigint>")))
-    return (users.select("user_id").join(liked, "user_id", "left").select("user_id", F.explode(unliked).alias("place"))
-            .join(ranked, "place").select("user_id", "post_id"))
+    # Few small rows become many, so they are spread by what they become.
+    tasks = users.count() * n_posts // PAIRS_PER_TASK + 1
+    spread = users.join(liked, "user_id", "left").repartition(tasks)
+    return spread.select(*users.columns, F.explode(unliked).alias("place")).join(F.broadcast(ranked), "place").select(*users.columns, "post_id")
 
 
 def best_scored(scored: DataFrame, k: int) -> DataFrame:

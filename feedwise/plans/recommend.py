@@ -8,7 +8,7 @@ from feedwise.operators.collaborative import liked_counts, recommend_by_taste
 from feedwise.operators.nearest import best_matches, unit_vectors
 from feedwise.operators.posts import distinct_vectors
 from feedwise.operators.recommend import (baseline_post_scores, likes_from_events, recommend_for_requests,
-                                          top_unliked)
+                                          top_unliked, unliked_pairs)
 from feedwise.plans.common import EVENTS_CTE, events, tables
 from feedwise.schemas import VECTOR_SIZE
 from feedwise.session import new_run_folder
@@ -71,15 +71,10 @@ def unliked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (request, post) pair whose user has not liked the post: the set a scorer ranks.
 
     The output is the pair set itself, so its size is requests x posts by definition.
-    It is produced as the full ranking of unliked posts per request (k = number of posts).
     """
     t = tables(spark, data_dir)
     requests = t.requests.dropDuplicates(["request_id"]).join(t.users.select("user_id"), "user_id", "left_semi")
-    n_posts = t.posts.count()
-    demand = requests.select("request_id", "user_id").withColumn("k", F.lit(int(n_posts)))
-    scores = t.posts.select("post_id", F.lit(0.0).alias("score"))
-    ranked = top_unliked(demand.select("user_id", "k").distinct(), scores, likes_from_events(t.feed))
-    return demand.join(ranked, "user_id").select("request_id", "user_id", "post_id")
+    return unliked_pairs(requests.select("request_id", "user_id"), t.posts, likes_from_events(t.feed))
 
 
 UNLIKED_CANDIDATES_SQL = f"WITH {_CANDIDATES_CTE} SELECT request_id, user_id, post_id FROM cand"

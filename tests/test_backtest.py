@@ -25,6 +25,12 @@ def test_unliked_pairs_and_best_scores_equal_plain_loops(spark):
     assert sorted((r.user_id, r["rank"], r.post_id) for r in best.collect()) == [(1, 1, 30), (1, 2, 20), (3, 1, 30), (3, 2, 10)]
 
 
+def test_unliked_pairs_keep_every_request_of_a_user(spark):
+    requests = spark.createDataFrame([(7, 1), (8, 1), (9, 2)], "request_id bigint, user_id bigint")
+    pairs = unliked_pairs(requests, spark.createDataFrame([(10,), (20,)], "post_id bigint"), spark.createDataFrame([(1, 10)], PAIR))
+    assert sorted(map(tuple, pairs.collect())) == [(7, 1, 20), (8, 1, 20), (9, 2, 10), (9, 2, 20)]
+
+
 def test_hits_count_later_likes_in_each_list(spark):
     later, first, second = (spark.createDataFrame(rows, PAIR) for rows in ([(1, 5), (1, 6), (2, 5)], [(1, 5), (1, 6), (3, 5)], [(1, 6)]))
     found = later_hits({"first": first, "second": second}, later)

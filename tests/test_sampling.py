@@ -46,3 +46,13 @@ def test_rows_are_never_dealt_by_stratum_alone(spark, events):
             assert dealt and all("_range" in keys or "HashAggregate" in below for keys, below in dealt)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_histogram_has_one_row_for_each_small_stratum(events, monkeypatch):
+    monkeypatch.setattr(sampling, "RANGE_ROWS", 200)
+    ranged, histogram = sampling.range_histogram(sampling._with_keys(events, 3, ("user_id", "target")), ("user_id", "target"))
+    per_stratum = {}
+    for r in histogram.collect():
+        per_stratum.setdefault((r.user_id, r.target, r.n), []).append(r.rows)
+    assert all((len(rows) > 1) == (n > 200) and sum(rows) == n for (_, _, n), rows in per_stratum.items())
+    assert any(len(rows) > 1 for rows in per_stratum.values()) and ranged.count() == sum(n for _, _, n in per_stratum)

@@ -56,3 +56,18 @@ def test_the_histogram_has_one_row_for_each_small_stratum(events, monkeypatch):
         per_stratum.setdefault((r.user_id, r.target, r.n), []).append(r.rows)
     assert all((len(rows) > 1) == (n > 200) and sum(rows) == n for (_, _, n), rows in per_stratum.items())
     assert any(len(rows) > 1 for rows in per_stratum.values()) and ranged.count() == sum(n for _, _, n in per_stratum)
+
+
+def test_ratios_join_users_before_texts_do(spark):
+    from feedwise.plans.sampling import training_sample
+    from feedwise.plans.common import tables
+    from tests.conftest import data_dir
+    t = tables(spark, data_dir("sf0.001"))
+    ratios = t.users.selectExpr("user_id", "user_id * 0.5 AS half").where("user_id % 2 = 0")
+    got = training_sample(t, "random", 500, 3, ratios=ratios)
+    plain = training_sample(t, "random", 500, 3).where("user_id % 2 = 0")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    # The last table to be joined is that of the texts.
+    assert re.findall(r"Relation \[(\w+)#", plan)[-1] == "post_id"
+    assert got.where("half != user_id * 0.5").count() == 0
+    assert sorted(r.event_id for r in got.collect()) == sorted(r.event_id for r in plain.collect())

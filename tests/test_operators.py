@@ -245,11 +245,11 @@ def test_words_are_matched_before_lower_casing(spark):
 
 
 def test_like_delay_ignores_clock_changes(spark):
-    from feedwise.operators.engagement import _clock_seconds
+    from feedwise.functions.events import clock_seconds
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        at = [_clock_seconds(F.lit(t).cast("timestamp_ntz")) for t in ("2021-11-07 04:00:00.25", "2021-11-07 00:00:00")]
+        at = [clock_seconds(F.lit(t).cast("timestamp_ntz")) for t in ("2021-11-07 04:00:00.25", "2021-11-07 00:00:00")]
         assert spark.range(1).select((at[0] - at[1]).cast("double")).first()[0] == 14400.25
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)

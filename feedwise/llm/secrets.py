@@ -1,23 +1,26 @@
 """Secrets in texts: fixed rules, and a character network for strings that resemble what the rules find.
 
 Every long run of key-like characters is a candidate. A small convolutional
-network reads its characters and those around it. It is trained on candidates
-labelled by the rules, its scores are calibrated on labels it has not seen, and
-the threshold is the lowest that adds no false alarm to the strictest one which
-still keeps a given share of the known secrets.
+network reads its characters and those around it. It is trained on all distinct
+candidates, labelled by the rules: tasks improve copies of it on their own shares,
+and after each pass the copies are averaged. Its scores are calibrated on labels
+it has not seen, and the threshold is the lowest that adds no false alarm to the
+strictest one which still keeps a given share of the known secrets.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from feedwise.session import checkpoint_dir
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
@@ -27,6 +30,8 @@ CANDIDATE = re.compile("[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "model")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 BEFORE, AFTER, PIECE, WIDTH, CLASSES = 24, 8, 256, 5, 193
+# A task trains on about this many candidates, or fewer if they are long.
+SHARE_ROWS, SHARE_CHARS, STEP_ROWS = 20_000, 1 << 24, 64
 
 
 def rule_spans(text: str) -> list[tuple[int, int, str]]:
@@ -107,10 +112,17 @@ class SecretModel:
                 seen[n, higher] = own[at[higher, None] + np.arange(WIDTH)]
         return top, seen
 
+    def grade(self, coded_rows: list[np.ndarray]) -> np.ndarray:
+        """The output before calibration, in whole thousandths, so that equal grades can be counted."""
+        raw = self.pooled(coded_rows) @ self.output[:-1] + self.output[-1]
+        return np.rint(np.clip(raw, -50, 50) * 1000).astype(np.int64)
+
+    def probability(self, grades: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale[0] * grades / 1000 + self.scale[1], -50, 50)))
+
     def score(self, coded_rows: list[np.ndarray]) -> np.ndarray:
         """The calibrated probability that each candidate is a secret."""
-        raw = self.pooled(coded_rows) @ self.output[:-1] + self.output[-1]
-        return 1 / (1 + np.exp(-np.clip(self.scale[0] * raw + self.scale[1], -50, 50)))
+        return self.probability(self.grade(coded_rows))
 
 
 def pieces(coded_rows: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray]]:
@@ -128,70 +140,138 @@ def padded(rows: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, filters: int = 16, passes: int = 4,
-        seed: int = 5) -> SecretModel:
-    """Train on four fifths of the labelled candidates; calibrate and set the threshold on the rest.
+def untrained(filters: int = 16, seed: int = 5) -> SecretModel:
+    """A model with random filters that accepts no candidate."""
+    rng = np.random.default_rng(seed)
+    return SecretModel(rng.normal(0, 0.1, (WIDTH, CLASSES, filters)), np.zeros(filters), rng.normal(0, 0.3, filters + 1))
 
-    Half of the training rows hide what surrounds the candidate, so that its own characters count too.
-    Without both kinds of label there is nothing to tell apart and the model accepts no candidate.
+
+def improve(model: SecretModel, batches: Iterable[tuple[list[np.ndarray], np.ndarray]], known: float,
+            rng: np.random.Generator) -> None:
+    """Take one training step for each batch of candidates and labels.
+
+    ``known`` is the share of secrets among all rows; both labels weigh the same in all. Half of the rows
+    hide what surrounds the candidate, so that its own characters count too.
     """
-    rng = np.random.default_rng(seed)
-    model = SecretModel(rng.normal(0, 0.1, (WIDTH, CLASSES, filters)), np.zeros(filters),
-                        rng.normal(0, 0.3, filters + 1))
-    held = np.arange(len(rows)) % 5 == 0
-    if min(labels[held].sum(), (~labels[held]).sum(), labels[~held].sum(), (~labels[~held]).sum()) < 1:
-        return model
     own = [model.filters, model.bias, model.output]
     states = [[np.zeros_like(w), np.zeros_like(w)] for w in own]
-    train, t = np.flatnonzero(~held), 0
-    for _ in range(passes):
-        order = rng.permutation(train)
-        for k in range(0, len(order), 64):
-            pick = order[k:k + 64]
-            hidden, t = rng.random(len(pick)) < 0.5, t + 1
-            top, seen = model.peaks([np.where(rows[i] <= 96, 0, rows[i]) if hide else rows[i] for i, hide in zip(pick, hidden)])
-            error = (1 / (1 + np.exp(-(top @ model.output[:-1] + model.output[-1]))) - labels[pick]) / len(pick)
-            back = error[:, None] * model.output[:-1] * (top > 0)
-            grads = [np.zeros_like(w) for w in own]
-            for j in range(WIDTH):
-                np.add.at(grads[0][j], (seen[:, :, j], np.arange(filters)), back)
-            grads[1][:] = back.sum(axis=0)
-            grads[2][:-1], grads[2][-1] = top.T @ error, error.sum()
-            for w, g, s in zip(own, grads, states):
-                _adam(w, g, s, t, 0.01)
-    raw = model.pooled([r for r, h in zip(rows, held) if h]) @ model.output[:-1] + model.output[-1]
-    known, scale, moments = labels[held], np.array([1.0, 0.0]), [np.zeros(2), np.zeros(2)]
+    for t, (rows, labels) in enumerate(batches, 1):
+        hidden = rng.random(len(rows)) < 0.5
+        top, seen = model.peaks([np.where(r <= 96, 0, r) if hide else r for r, hide in zip(rows, hidden)])
+        guess = 1 / (1 + np.exp(-np.clip(top @ model.output[:-1] + model.output[-1], -50, 50)))
+        error = (guess - labels) * np.where(labels, 0.5 / known, 0.5 / (1 - known)) / len(rows)
+        back = error[:, None] * model.output[:-1] * (top > 0)
+        grads = [np.zeros_like(w) for w in own]
+        for j in range(WIDTH):
+            np.add.at(grads[0][j], (seen[:, :, j], np.arange(len(model.bias))), back)
+        grads[1][:] = back.sum(axis=0)
+        grads[2][:-1], grads[2][-1] = top.T @ error, error.sum()
+        for w, g, s in zip(own, grads, states):
+            _adam(w, g, s, t, 0.01)
+
+
+def calibrate(model: SecretModel, grades: np.ndarray, known: np.ndarray, rows: np.ndarray, recall: float) -> None:
+    """Set scale and threshold by the number of ``rows`` of each grade and label; both labels weigh the same."""
+    weight = rows / np.where(known, rows[known].sum(), rows[~known].sum()) / 2
+    scale, moments = np.array([1.0, 0.0]), [np.zeros(2), np.zeros(2)]
     for t in range(1, 301):
-        error = 1 / (1 + np.exp(-np.clip(scale[0] * raw + scale[1], -50, 50))) - known
-        _adam(scale, np.array([(error * raw).mean(), error.mean()]), moments, t, 0.02)
+        model.scale = (float(scale[0]), float(scale[1]))
+        error = (model.probability(grades) - known) * weight
+        _adam(scale, np.array([(error * grades / 1000).sum(), error.sum()]), moments, t, 0.02)
     model.scale = (float(scale[0]), float(scale[1]))
-    sure = model.score([r for r, h in zip(rows, held) if h])
-    most = float(np.quantile(sure[known], 1 - recall, method="lower"))
+    sure = model.probability(grades)
+    order = np.flatnonzero(known)[np.argsort(sure[known])]
+    missed = np.floor((1 - recall) * (rows[known].sum() - 1))
+    most = float(sure[order[np.searchsorted(np.cumsum(rows[order]), missed, side="right")]])
     below = sure[~known & (sure < most)].max(initial=0.0)
     model.threshold = min(most, max(0.5, (below + most) / 2 if below > 0.5 else 0.5))
+
+
+def fit(rows: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, filters: int = 16, passes: int = 4,
+        seed: int = 5) -> SecretModel:
+    """Train on four fifths of the labelled candidates at hand; calibrate and set the threshold on the rest.
+
+    Without both kinds of label there is nothing to tell apart and the model accepts no candidate.
+    """
+    model, rng = untrained(filters, seed), np.random.default_rng(seed)
+    held = np.arange(len(rows)) % 5 == 0
+    if min(labels[held].sum(), (~labels[held]).sum(), labels[~held].sum(), (~labels[~held]).sum()) < 1:
+        return model
+    orders = (rng.permutation(np.flatnonzero(~held)) for _ in range(passes))
+    picks = (order[k:k + STEP_ROWS] for order in orders for k in range(0, len(order), STEP_ROWS))
+    improve(model, (([rows[i] for i in pick], labels[pick]) for pick in picks), labels[~held].mean(), rng)
+    calibrate(model, model.grade([r for r, h in zip(rows, held) if h]), labels[held], np.ones(held.sum()), recall)
     return model
 
 
-def train(docs: DataFrame, text: str = "text", per_label: int = 3000, recall: float = 0.95) -> SecretModel:
-    """Fit the network on distinct candidates of all documents, at most ``per_label`` of each label, drawn by hash."""
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The candidates of texts with their surroundings, and whether a rule knows them."""
+    for batch in batches:
+        rows = []
+        for value in batch.column(0).to_pylist():
+            if value:
+                rows += [(value[max(0, a - BEFORE):b + AFTER], min(a, BEFORE), b - a, known)
+                         for a, b, known, _ in candidates(value, rule_spans(value))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[k] for r in rows], kind) for k, kind in
+             enumerate((pa.string(), pa.int64(), pa.int64(), pa.bool_()))], ["around", "lead", "size", "label"])
+
+
+def _coded_rows(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    around, lead, size = (rows.column(c).to_pylist() for c in ("around", "lead", "size"))
+    return [coded(text, a, a + n) for text, a, n in zip(around, lead, size)]
+
+
+def _improved(rows: DataFrame, model: SecretModel, known: float, seed: int) -> SecretModel:
+    """The average of copies of ``model``, each improved by one pass over the rows of one ``part``."""
+    shapes = [w.shape for w in (model.filters, model.bias, model.output)]
+
+    def learn(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("place", "ascending"), ("label", "ascending")])
+        copy = SecretModel(model.filters.copy(), model.bias.copy(), model.output.copy())
+        cuts = (part.slice(k, STEP_ROWS) for k in range(0, len(part), STEP_ROWS))
+        improve(copy, ((_coded_rows(cut), np.array(cut["label"].to_pylist(), bool)) for cut in cuts), known,
+                np.random.default_rng([seed, part["part"][0].as_py()]))
+        flat = np.concatenate([w.ravel() for w in (copy.filters, copy.bias, copy.output)])
+        return pa.table({"at": np.arange(len(flat)), "weight": flat})
+
+    copies = rows.groupBy("part").applyInArrow(learn, "at bigint, weight double")
+    # Decimals add up to the same sum in any order.
+    total = F.sum(F.col("weight").cast("decimal(38,18)")).cast("double")
+    found = copies.groupBy("at").agg((total / F.count("*")).alias("weight")).toPandas().sort_values("at")
+    ends = np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1]
+    return SecretModel(*[w.reshape(shape) for w, shape in zip(np.split(found["weight"].to_numpy(), ends), shapes)])
+
+
+def train(docs: DataFrame, text: str = "text", recall: float = 0.95, filters: int = 16, passes: int = 4,
+          seed: int = 5) -> SecretModel:
+    """Train on four fifths of the distinct candidates of all documents; calibrate on all the others.
+
+    Without both kinds of label there is nothing to tell apart and the model accepts no candidate.
+    """
+    checkpoint_dir(docs.sparkSession)
+    found = docs.select(text).mapInArrow(_labelled, "around string, lead bigint, size bigint, label boolean").distinct()
+    rows = found.withColumn("place", F.xxhash64("around", "lead", "size")).checkpoint()
+    held = F.pmod("place", F.lit(5)) == 0
+    sizes = {(r["held"], r["label"]): r for r in rows.groupBy(held.alias("held"), "label").agg(
+        F.count("*").alias("n"), F.sum(F.length("around")).alias("chars")).collect()}
+    model = untrained(filters, seed)
+    if len(sizes) < 4:
+        return model
+    secret, other = sizes[False, True], sizes[False, False]
+    n, chars = secret["n"] + other["n"], secret["chars"] + other["chars"]
+    part = F.pmod(F.xxhash64("place"), F.lit(max(n // SHARE_ROWS, chars // SHARE_CHARS) + 1))
+    shares = rows.where(~held).withColumn("part", part)
+    for k in range(passes):
+        model = _improved(shares, model, secret["n"] / n, seed + k)
+
+    def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for value in batch.column(0).to_pylist():
-                if value:
-                    rows += [(value[max(0, a - BEFORE):b + AFTER], min(a, BEFORE), b - a, known)
-                             for a, b, known, _ in candidates(value, rule_spans(value))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], kind) for k, kind in
-                 enumerate((pa.string(), pa.int64(), pa.int64(), pa.bool_()))], ["around", "lead", "size", "label"])
-
-    rows = docs.select(text).mapInArrow(labelled, "around string, lead bigint, size bigint, label boolean").distinct()
-    by_hash = [F.xxhash64("around"), "around", "lead"]
-    drawn = [r for label in (True, False)
-             for r in rows.where(F.col("label") == label).orderBy(*by_hash).limit(per_label).collect()]
-    drawn = [drawn[i] for i in np.random.default_rng(1).permutation(len(drawn))]
-    return fit([coded(r["around"], r["lead"], r["lead"] + r["size"]) for r in drawn],
-               np.array([r["label"] for r in drawn], bool), recall)
+            yield pa.RecordBatch.from_arrays([pa.array(model.grade(_coded_rows(batch))), batch.column("label")], ["grade", "label"])
+
+    counts = rows.where(held).mapInArrow(graded, "grade bigint, label boolean").groupBy("grade", "label").count().toPandas()
+    calibrate(model, counts["grade"].to_numpy(), counts["label"].to_numpy(bool), counts["count"].to_numpy(), recall)
+    return model
 
 
 def secret_spans(texts: list[str], model: SecretModel) -> list[list[tuple[int, int, str]]]:

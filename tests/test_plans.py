@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedwise.plans import engagement, evaluation, features, logs, recommend, sampling
+from feedwise.plans import common, engagement, evaluation, features, logs, recommend, sampling
+from feedwise.sources.tables import table_path
 from tests.conftest import data_dir
 
 JOBS = {
@@ -36,3 +38,12 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(target), EqualTo(target,1)]" in plan
     stats_plan = _plan(features.user_activity_stats(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<event_id:bigint,timestamp:timestamp_ntz,user_id:bigint,target:int>" in stats_plan
+
+
+def test_a_longer_log_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "EVENTS_A_TASK", 500)
+    rows = spark.range(6000).select((F.col("id") % 5000).alias("event_id"), F.lit("view").alias("action"))
+    rows.write.parquet(table_path(str(tmp_path), "feed_data"))
+    found = common.events(common.tables(spark, str(tmp_path)), "action")
+    tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 5000 and max(tasks) < 700

@@ -2,16 +2,17 @@
 
 The log is replayed as one batch per event date, in date order; each batch
 is merged into the stores with the idempotent merges of
-``sources.eventlog``. Batches are cut with a timestamp range filter, which
-Parquet row-group statistics push down to the scan.
+``sources.eventlog``. The log is stored by date once, so a batch reads its
+own rows only, in whatever order the log holds them.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from feedwise.functions.events import event_day
 from feedwise.operators.activity import stats_from_daily, user_feature_table
 from feedwise.session import new_run_folder
 from feedwise.sources.eventlog import DailyActivityStore, EventStore
@@ -21,13 +22,10 @@ from feedwise.sources.tables import read_table
 
 def daily_batches(feed: DataFrame) -> list[tuple[date, DataFrame]]:
     """The log cut into one batch per calendar date of timestamp, in date order."""
-    days = sorted(r[0] for r in feed.select(F.to_date("timestamp").alias("d")).distinct().collect() if r[0])
-    out = []
-    for day in days:
-        start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (day, day + timedelta(days=1)))
-        batch = feed.filter((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-        out.append((day, batch))
-    return out
+    dated = feed.withColumn("arrival_day", event_day(F.col("timestamp"))).where(F.col("arrival_day").isNotNull())
+    stored = save_table(dated, new_run_folder(feed.sparkSession, "daily_batches") + "/log", ["arrival_day"])
+    days = sorted(r[0] for r in stored.select("arrival_day").distinct().collect())
+    return [(day, stored.where(F.col("arrival_day") == F.lit(day)).select(feed.columns)) for day in days]
 
 
 def incremental_feed_merge(spark: SparkSession, data_dir: str, store: EventStore | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from feedwise.plans import common, engagement, evaluation, features, logs, recommend, sampling
+from feedwise.plans import common, engagement, evaluation, features, incremental, logs, recommend, sampling
 from feedwise.sources.tables import table_path
 from tests.conftest import data_dir
 
@@ -47,3 +47,12 @@ def test_a_longer_log_is_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     found = common.events(common.tables(spark, str(tmp_path)), "action")
     tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 5000 and max(tasks) < 700
+
+
+def test_a_daily_batch_reads_no_file_of_another_day(spark, tmp_path):
+    time = F.lit("2024-03-01").cast("timestamp_ntz") + F.make_dt_interval((F.col("id") % 3).cast("int"))
+    spark.range(300).select(F.col("id").alias("event_id"), time.alias("timestamp")).coalesce(1).write.parquet(str(tmp_path / "log"))
+    batches = incremental.daily_batches(spark.read.parquet(str(tmp_path / "log")))
+    files = [{r[0] for r in batch.select(F.input_file_name()).distinct().collect()} for _, batch in batches]
+    assert [(str(day), batch.count()) for day, batch in batches] == [(f"2024-03-0{k}", 100) for k in (1, 2, 3)]
+    assert len(set.union(*files)) == sum(map(len, files))

@@ -71,3 +71,18 @@ def test_ratios_join_users_before_texts_do(spark):
     assert re.findall(r"Relation \[(\w+)#", plan)[-1] == "post_id"
     assert got.where("half != user_id * 0.5").count() == 0
     assert sorted(r.event_id for r in got.collect()) == sorted(r.event_id for r in plain.collect())
+
+
+def test_a_sample_deals_only_early_rows_and_those_of_few_ranges(spark, events, monkeypatch):
+    """The late rows of short strata are found without dealing the whole log again."""
+    monkeypatch.setattr(sampling, "RANGE_ROWS", 1 << 20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        drawn = sampling.stratified_sample(events, 12, 3, 1200)
+        plan = drawn._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") > plan.count("LeftOuter, BuildRight") and drawn.count()
+        monkeypatch.setattr(sampling, "SENT_RANGES", 0)
+        plain = sampling.stratified_sample(events, 12, 3, 1200)
+        assert sorted(r.event_id for r in drawn.collect()) == sorted(r.event_id for r in plain.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

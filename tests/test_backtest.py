@@ -67,3 +67,12 @@ def test_a_trained_model_is_not_served_for_changed_data(spark, tmp_path):
     assert before == likemodel.input_version(spark.read.parquet(path))
     spark.range(3).write.mode("append").parquet(path)
     assert before != likemodel.input_version(spark.read.parquet(path))
+
+
+def test_files_are_compared_without_reading_them(spark, tmp_path):
+    """The file is made up for the test and holds no table."""
+    path = tmp_path / "a folder" / "log 100%.parquet"
+    path.parent.mkdir()
+    path.write_bytes(b"not a table")
+    (_, size, _), = likemodel.input_version(spark.read.schema("event_id bigint").parquet(str(path)))
+    assert size == 11

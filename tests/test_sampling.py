@@ -86,3 +86,11 @@ def test_a_sample_deals_only_early_rows_and_those_of_few_ranges(spark, events, m
         assert sorted(r.event_id for r in drawn.collect()) == sorted(r.event_id for r in plain.collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_stored_log_is_not_hashed_again(events):
+    stored = sampling.with_key(events, 3).checkpoint()
+    drawn = sampling.stratified_sample(stored, 100, 3, 1200)
+    assert "md5" not in drawn._jdf.queryExecution().optimizedPlan().toString()
+    plain = sampling.stratified_sample(events, 100, 3, 1200)
+    assert sorted(r.event_id for r in drawn.collect()) == sorted(r.event_id for r in plain.collect())
